@@ -1,0 +1,15 @@
+"""JSON documents of the published datasets."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+def scan_json(spark: SparkSession, path: str, schema: StructType | str | None = None,
+              multi_line: bool = True) -> DataFrame:
+    """Parse JSON documents; one document per file when ``multi_line``."""
+    reader = spark.read.option("multiLine", str(multi_line).lower())
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(path)
