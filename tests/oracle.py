@@ -55,6 +55,10 @@ def rows_of_spark(df):
     return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_key)
 
 
+def rows_of_rows(rows):
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=_key)
+
+
 def rows_of_sql(con, sql):
     return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=_key)
 
