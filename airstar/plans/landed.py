@@ -46,19 +46,22 @@ FIELD_COUNT, BAD_VALUE, NO_HEADER = "field_count", "bad_value", "no_header"
 _INTEGER_OR_EMPTY = r"^(-?[0-9]+)?$"
 
 
-def headers(lines: DataFrame) -> DataFrame:
-    """One row per file: where each wanted column sits, the field count and the mark.
+def header_layout(header: Column) -> list[Column]:
+    """What a header line says: ``bom``, the field count ``columns`` and ``positions``.
 
-    ``positions`` holds the 1-based position of every bound column in header order
-    of the file, 0 where the header lacks it.
+    ``positions`` holds the 1-based position of every bound column among the
+    header's fields, 0 where the header lacks it. All three are null without a header.
     """
-    names = F.transform(csv_fields(without_bom("line")), lambda n: F.regexp_replace(n, "#", "_"))
-    return (lines.filter(F.col("line_no") == 0)
-            .select("file_id", names.alias("_names"),
-                    F.col("line").startswith(BYTE_ORDER_MARK).alias("bom"))
-            .select("file_id", "bom", F.size("_names").alias("columns"),
-                    F.array(*[F.array_position("_names", c).cast("int") for c in BOUND_COLUMNS])
-                    .alias("positions")))
+    names = F.transform(csv_fields(without_bom(header)), lambda n: F.regexp_replace(n, "#", "_"))
+    return [header.startswith(BYTE_ORDER_MARK).alias("bom"),
+            F.when(header.isNotNull(), F.size(names)).alias("columns"),
+            F.when(header.isNotNull(), F.array(*[F.array_position(names, c).cast("int")
+                                                 for c in BOUND_COLUMNS])).alias("positions")]
+
+
+def headers(lines: DataFrame) -> DataFrame:
+    """One row per file with the layout of its header line (``line_no`` 0)."""
+    return lines.filter(F.col("line_no") == 0).select("file_id", *header_layout(F.col("line")))
 
 
 def _bound(fields: Column, positions: Column, i: int) -> Column:
@@ -66,18 +69,17 @@ def _bound(fields: Column, positions: Column, i: int) -> Column:
     return F.when(pos > 0, F.try_element_at(fields, pos))
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every landed line with its outcome and, for data lines, its bound fields.
+def bind_fields(rows: DataFrame) -> DataFrame:
+    """Classify lines that carry their file's header layout, binding fields by name.
 
+    ``rows`` holds the line columns, ``line`` and the ``header_layout`` columns.
     ``outcome`` is ``header``, ``blank``, ``parsed`` or a quarantine reason:
     ``no_header`` (its file has no header line), ``field_count`` (more or fewer
     fields than the header) or ``bad_value`` (``OBS_VALUE`` neither empty nor an
     optionally signed integer). Text columns keep the field exactly as read.
     """
-    joined = lines.join(headers(lines), "file_id", "left")
-    fields = csv_fields("line")
-    data = joined.select(*LINE_COLUMNS, "line", "bom", "columns", "positions",
-                         fields.alias("_fields"))
+    data = rows.select(*LINE_COLUMNS, "line", "bom", "columns", "positions",
+                       csv_fields("line").alias("_fields"))
     raw = {c: _bound(F.col("_fields"), F.col("positions"), i) for i, c in enumerate(BOUND_COLUMNS)}
     outcome = (F.when(F.col("line_no") == 0, F.lit(HEADER))
                .when(F.col("line") == "", F.lit(BLANK))
@@ -91,6 +93,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         raw[V.VALUE].try_cast("bigint").alias(V.VALUE))
 
 
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Every landed line with its outcome and, for data lines, its bound fields."""
+    return bind_fields(lines.join(headers(lines), "file_id", "left"))
+
+
 def parsed_observations(lines: DataFrame) -> DataFrame:
     """The typed observations of every parsable data line, all fetches kept."""
     return classify_lines(lines).filter(F.col("outcome") == PARSED).select(*OBSERVATION_COLUMNS)
