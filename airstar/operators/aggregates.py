@@ -103,9 +103,22 @@ def profile_domains(df: DataFrame, columns: Sequence[str] | None = None) -> Data
             .groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows")))
 
 
-def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null values per column, in one scan."""
-    est = df.agg(*[F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(f"c{i}")
+def approx_distinct_counts(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct non-null values per column, in one scan.
+
+    Uses Apache DataSketches sketches: ``lg_config_k`` 14 keeps 16384 buckets, a
+    relative standard error near 0.8%, and small counts stay exact. The sketches
+    merge map-side, so a single scan with one small merge serves every column.
+    Columns of types the sketch does not take are counted by their text.
+    """
+    sketchable = {"string", "bigint", "int", "binary"}
+    types = dict(df.dtypes)
+
+    def value(c: str):
+        col = F.col(f"`{c}`")
+        return col if types[c] in sketchable else col.cast("string")
+
+    est = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(value(c), lg_config_k)).alias(f"c{i}")
                    for i, c in enumerate(df.columns)])
     entries = F.array(*[F.struct(F.lit(c).alias("column"),
                                  F.col(f"c{i}").cast("double").alias("approx_distinct"))

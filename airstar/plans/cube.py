@@ -125,8 +125,11 @@ def label_consistency(cube: DataFrame, table: str) -> DataFrame:
         F.struct(F.lit(stem).alias("dimension"), F.col(f"{stem}_CODE").alias("code"),
                  F.lit(lang).alias("language"), F.col(f"{stem}_{lang}").alias("label"))
         for stem, langs in labelled_dimensions(cube) for lang in langs])
-    pairs = cube.select(F.inline(entries)).filter(F.col("code").isNotNull())
-    sets = pairs.groupBy("dimension", "code", "language").agg(F.collect_set("label").alias("labels"))
+    pairs = cube.select(F.inline(entries)).filter(F.col("code").isNotNull() & F.col("label").isNotNull())
+    # Distinct pairs first: a map-side hash aggregate folds the repeated labels of
+    # every row, so the label lists are gathered from the few distinct pairs only.
+    sets = (pairs.distinct().groupBy("dimension", "code", "language")
+            .agg(F.collect_list("label").alias("labels")))
     return sets.filter(F.size("labels") >= 2).select(
         F.lit(table).alias("table"), "dimension", "code", "language",
         F.array_sort("labels").alias("labels"))
@@ -139,8 +142,8 @@ def cube_label_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cube_distinct_counts_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct non-null values per airport-cube column (about 1% standard error)."""
-    return approx_distinct_counts(read_table(spark, tables_dir, "airport_cube"), rsd=0.01)
+    """Estimated distinct non-null values per airport-cube column (about 0.8% standard error)."""
+    return approx_distinct_counts(read_table(spark, tables_dir, "airport_cube"))
 
 
 SERVICE_COLUMNS = {"REGULAR": "REGULAR", "NO_REGULAR": "NO_REGULAR",
