@@ -189,6 +189,33 @@ def base_passengers_yoy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return yearly_change(read_table(spark, tables_dir, "airport_cube"))
 
 
+def reciprocity(cube: DataFrame) -> DataFrame:
+    """Route-years between two reporting airports, with the passengers each side reports.
+
+    A route A to B reported by base A should have its mirror B to A reported by base
+    B when B is itself a reporting airport. ``reverse_passengers`` is B's figure for
+    the mirror (null when B reports no such route that year); ``one_way`` marks
+    routes with passengers whose mirror has none. Both sides come from the same
+    route-year aggregate, which Spark computes once and reuses; the set of reporting
+    airports is one row per base airport.
+    """
+    per_year = route_year_passengers(cube)
+    bases = cube.select(F.col(V.BASE).alias("stopover_code")).distinct()
+    mirror = per_year.select(F.col("stopover_code").alias("base_code"),
+                             F.col("base_code").alias("stopover_code"), "year",
+                             F.col("passengers").alias("reverse_passengers"))
+    between = per_year.join(bases, "stopover_code", "left_semi")
+    out = between.join(mirror, ["base_code", "stopover_code", "year"], "left")
+    one_way = (F.col("passengers") > 0) & (F.coalesce(F.col("reverse_passengers"), F.lit(0)) == 0)
+    return out.select("base_code", "stopover_code", "year", "passengers", "reverse_passengers",
+                      one_way.alias("one_way"))
+
+
+def route_reciprocity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routes between reporting airports and whether the other side reports them too."""
+    return reciprocity(read_table(spark, tables_dir, "airport_cube"))
+
+
 def seasonality(cube: DataFrame) -> DataFrame:
     """Each route's passenger share by calendar month over all years."""
     by_month = (route_months(cube).groupBy("base_code", "stopover_code", code_month(V.PERIOD).alias("month"))
@@ -377,3 +404,12 @@ SELECT Base || ' → ' || Layover AS name,
   [BaseLon, LayoverLon] AS lon, [BaseLat, LayoverLat] AS lat, [Base, Layover] AS text, Passengers, Date
 FROM ({_ROUTE_TABLE_SQL})
 """
+
+ROUTE_RECIPROCITY_SQL = f"""
+WITH ry AS ({_ROUTE_YEAR_SQL}),
+b AS (SELECT DISTINCT AEROPUERTO_BASE_CODE AS code FROM airport_cube)
+SELECT r.base_code, r.stopover_code, r.year, r.passengers, v.passengers AS reverse_passengers,
+  (r.passengers > 0 AND coalesce(v.passengers, 0) = 0) AS one_way
+FROM ry r LEFT JOIN ry v ON v.base_code = r.stopover_code AND v.stopover_code = r.base_code AND v.year = r.year
+WHERE r.stopover_code IN (SELECT code FROM b)
+"""
