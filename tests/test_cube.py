@@ -53,9 +53,12 @@ def test_period_labels_by_hand(spark):
                    "13/2025": (None, None), "1/2025": (None, None), " 2025": (None, None)}
 
 
-def test_distinct_estimates_within_five_percent(spark, sf001):
-    est = {r["column"]: r["approx_distinct"] for r in C.cube_distinct_counts_approx(spark, sf001).collect()}
-    cube = spark.read.parquet(os.path.join(sf001, "airport_cube.parquet"))
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.1"])
+def test_distinct_estimates_within_five_percent(spark, sf001, sf):
+    # sf0.1 holds columns with tens of thousands of distinct values, past exact counting.
+    tables = os.path.join(os.path.dirname(sf001), sf)
+    est = {r["column"]: r["approx_distinct"] for r in C.cube_distinct_counts_approx(spark, tables).collect()}
+    cube = spark.read.parquet(os.path.join(tables, "airport_cube.parquet"))
     exact = cube.agg(*[F.count_distinct(c).alias(c) for c in cube.columns]).first().asDict()
     assert set(est) == set(cube.columns)
     for c, n in exact.items():
