@@ -85,10 +85,24 @@ def stopover_code_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cube_repeated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observations of the airport cube published more than once, with their copy counts."""
-    cube = read_table(spark, tables_dir, "airport_cube")
-    groups = cube.groupBy(*[F.col(f"`{c}`") for c in cube.columns]).agg(
+    return repeated_rows(read_table(spark, tables_dir, "airport_cube"), V.AIRPORT_OBSERVATION_KEY)
+
+
+def repeated_rows(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Groups of two or more identical rows (nulls equal), with ``key`` and the copy count.
+
+    Rows equal in every column are equal in ``key``, so only rows whose key occurs
+    twice or more can form such a group. Those keys are found first from the key
+    columns alone, combined map-side; the full rows are then grouped only under them.
+    The wide shuffle thus carries the few candidate rows, not the whole table.
+    """
+    candidates = (df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+                  .filter(F.col("_n") >= 2).drop("_n"))
+    cond = [df[k].eqNullSafe(candidates[k]) for k in key]
+    rows = df.join(candidates, cond, "left_semi")
+    groups = rows.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(
         F.count(F.lit(1)).alias("copies"))
-    return groups.filter(F.col("copies") >= 2).select(*V.AIRPORT_OBSERVATION_KEY, "copies")
+    return groups.filter(F.col("copies") >= 2).select(*key, "copies")
 
 
 def confidential_cells_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -82,3 +82,14 @@ def test_month_slice_csv_round_trip(spark, scratch_dir):
     back = scan_cube_csv(spark, files[0])
     assert back.columns == list(C.SLICE_COLUMNS)
     assert sorted(back.collect(), key=str) == sorted(sl.collect(), key=str)
+
+
+def test_repeated_rows_null_keys_and_near_copies(spark):
+    # Made-up rows: copies with a null key, and rows equal in key but not in value.
+    rows = [("A", None, 1), ("A", None, 1), ("A", None, 1),
+            ("B", "x", 1), ("B", "x", 2),
+            ("C", "y", None), ("C", "y", None),
+            ("D", "z", 5)]
+    df = spark.createDataFrame(rows, "k1 string, k2 string, v bigint")
+    got = sorted(tuple(r) for r in C.repeated_rows(df, ["k1", "k2"]).collect())
+    assert got == [("A", None, 3), ("C", "y", 2)]
