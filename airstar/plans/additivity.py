@@ -184,8 +184,9 @@ def archipelago_island_additivity(spark: SparkSession, tables_dir: str) -> DataF
 def annual_consistency(cube: DataFrame, dims: Sequence[str]) -> DataFrame:
     """Does each annual row equal the sum of the twelve months of its year?
 
-    A year has at most twelve monthly observations per series, so they are gathered
-    as a set per (series, year): copies collapse in it and one shuffle suffices.
+    Copies of an observation are identical, so each (series, period) is first
+    folded to one value with ``max``; the year then sums its months. Both steps
+    are hash aggregations with fixed-width buffers, combined map-side.
     """
     rows = cube
     for k in dims:
@@ -193,18 +194,17 @@ def annual_consistency(cube: DataFrame, dims: Sequence[str]) -> DataFrame:
     period = F.col(V.PERIOD)
     is_month_of_year = regex_match(period, r"[0-9]{4}-M(0[1-9]|1[0-2])")
     rows = rows.filter(is_annual_code(period) | is_month_of_year)
-    out = (rows.groupBy(*dims, code_year(period).alias("year"))
-           .agg(F.max(F.when(is_annual_code(period), F.col(V.VALUE))).alias("annual"),
+    observations = rows.groupBy(*dims, V.PERIOD).agg(F.max(V.VALUE).alias("_v"))
+    out = (observations.groupBy(*dims, code_year(period).alias("year"))
+           .agg(F.max(F.when(is_annual_code(period), F.col("_v"))).alias("annual"),
                 F.max(is_annual_code(period)).alias("_anchor"),
-                F.collect_set(F.when(is_month_of_year,
-                                     F.struct(period.alias("p"), F.col(V.VALUE).alias("v"))))
-                .alias("_months"))
+                F.sum(F.when(is_month_of_year, F.coalesce(F.col("_v"), F.lit(0)))).alias("_sum"),
+                F.count(F.when(is_month_of_year, 1)).alias("months"))
            .filter(F.col("_anchor")))
-    months_sum = F.aggregate("_months", F.lit(0).cast("bigint"),
-                             lambda acc, x: acc + F.coalesce(x["v"], F.lit(0).cast("bigint")))
     return out.select(
-        *dims, "year", fill_null("annual").alias("annual"), months_sum.alias("months_sum"),
-        F.size("_months").cast("bigint").alias("months"),
+        *dims, "year", fill_null("annual").alias("annual"),
+        F.coalesce(F.col("_sum"), F.lit(0)).cast("bigint").alias("months_sum"),
+        F.col("months").cast("bigint").alias("months"),
     ).withColumn("is_valid", F.col("annual") == F.col("months_sum"))
 
 
