@@ -149,9 +149,9 @@ def territory_stopover_additivity(spark: SparkSession, tables_dir: str) -> DataF
 def archipelago_additivity(cube: DataFrame) -> DataFrame:
     """Does the archipelago territory equal the sum of its islands?
 
-    An archipelago holds a bounded number of islands, so each group's distinct
-    island observations are gathered as a set: copies collapse in it, and the check
-    needs a single shuffle.
+    Copies of an observation are identical, so each (group, territory) is first
+    folded to one value with ``max``; the group then sums its islands. Both steps
+    are hash aggregations with fixed-width buffers, combined map-side.
     """
     keys = (V.STOPOVER, V.MOVEMENT, V.SERVICE, V.PERIOD, V.MEASURE)
     rows = cube
@@ -160,19 +160,17 @@ def archipelago_additivity(cube: DataFrame) -> DataFrame:
     terr = F.col(V.TERRITORY)
     is_island = regex_match(terr, r"ES70[0-9]")
     rows = rows.filter((terr == F.lit(V.ARCHIPELAGO)) | is_island)
-    out = (rows.groupBy(*keys)
-           .agg(member_value(V.TERRITORY, V.ARCHIPELAGO).alias("archipelago"),
-                has_member(V.TERRITORY, [V.ARCHIPELAGO]).alias("_anchor"),
-                F.collect_set(F.when(is_island, F.struct(terr.alias("t"),
-                                                         F.col(V.VALUE).alias("v"))))
-                .alias("_islands"))
+    observations = rows.groupBy(*keys, V.TERRITORY).agg(F.max(V.VALUE).alias("_v"))
+    out = (observations.groupBy(*keys)
+           .agg(F.max(F.when(terr == F.lit(V.ARCHIPELAGO), F.col("_v"))).alias("archipelago"),
+                F.max(terr == F.lit(V.ARCHIPELAGO)).alias("_anchor"),
+                F.sum(F.when(is_island, F.coalesce(F.col("_v"), F.lit(0)))).alias("_sum"),
+                F.count(F.when(is_island, 1)).alias("islands"))
            .filter(F.col("_anchor")))
-    islands_sum = F.aggregate("_islands", F.lit(0).cast("bigint"),
-                              lambda acc, x: acc + F.coalesce(x["v"], F.lit(0).cast("bigint")))
     return out.select(
         *keys, fill_null("archipelago").alias("archipelago"),
-        islands_sum.alias("islands_sum"),
-        F.size("_islands").cast("bigint").alias("islands"),
+        F.coalesce(F.col("_sum"), F.lit(0)).cast("bigint").alias("islands_sum"),
+        F.col("islands").cast("bigint").alias("islands"),
     ).withColumn("is_valid", F.col("archipelago") == F.col("islands_sum"))
 
 
