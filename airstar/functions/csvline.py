@@ -16,11 +16,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "﻿"
-SEPARATOR = "\u0001"
+SEPARATOR = "\n"  # one landed line cannot hold it
 
 # One field: quoted sections (a closing quote or the end of the line ends them) and
 # characters other than comma and quote. Possessive quantifiers: no backtracking.
-_FIELD = r'(?:"(?:[^"]|"")*+(?:"|$)|[^,"]++)*+'
+_FIELD = r'(?:"(?:[^"]|"")*+(?:"|\z)|[^,"]++)*+'
 _FIELD_AND_COMMA = r"\G(" + _FIELD + "),"
 
 

@@ -13,7 +13,7 @@ otherwise.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from airstar.plans import vocabulary as V
 from airstar.plans.vocabulary import airport_level_sql
 from airstar.session import job_dir
 from airstar.sources.csv import write_csv
-from airstar.sources.store import store_once
+from airstar.sources.store import is_complete, store_once
 from airstar.sources.tables import read_table
 
 STOPOVER_LABEL = "AEROPUERTO_ESCALA_en"
@@ -255,53 +255,74 @@ def airport_fuzzy_match(spark: SparkSession, tables_dir: str, threshold: float =
     return fuzzy_match_airports(unmatched, gazetteer, threshold)
 
 
-def label_dimension(labels: Sequence[DataFrame], name: str, id_name: str) -> DataFrame:
-    """Distinct non-null labels of the given one-column frames, numbered in byte order."""
+def label_members(labels: Sequence[DataFrame], name: str) -> DataFrame:
+    """Distinct non-null labels of the given one-column frames."""
     union = labels[0].toDF(name)
     for lab in labels[1:]:
         union = union.unionByName(lab.toDF(name))
-    members = union.filter(F.col(name).isNotNull()).distinct()
-    keyed = surrogate_key(members, [name], id_name, dtype="smallint")
-    return keyed.select(id_name, name)
+    return union.filter(F.col(name).isNotNull()).distinct()
 
 
-def territory_dimension(territory_cube: DataFrame) -> DataFrame:
-    """Territory: reporting and stopover territory labels share one dimension."""
-    return label_dimension([territory_cube.select("TERRITORIO_es"),
-                            territory_cube.select("AEROPUERTO_ESCALA_es")], "Territory", "TerritoryId")
+def territory_members(territory_cube: DataFrame) -> DataFrame:
+    """Reporting and stopover territory labels share one dimension."""
+    return label_members([territory_cube.select("TERRITORIO_es"),
+                          territory_cube.select("AEROPUERTO_ESCALA_es")], "Territory")
 
 
-def movement_dimension(*cubes: DataFrame) -> DataFrame:
-    """AircraftMovement: the English movement labels of the cubes."""
-    return label_dimension([c.select("MOVIMIENTO_AERONAVE_en") for c in cubes],
-                           "AircraftMovement", "AircraftMovementId")
+def movement_members(*cubes: DataFrame) -> DataFrame:
+    """The English movement labels of the cubes."""
+    return label_members([c.select("MOVIMIENTO_AERONAVE_en") for c in cubes], "AircraftMovement")
 
 
-def service_dimension(*cubes: DataFrame) -> DataFrame:
-    """AirService: the English service labels of the cubes."""
-    return label_dimension([c.select("SERVICIO_AEREO_en") for c in cubes], "AirService", "AirServiceId")
+def service_members(*cubes: DataFrame) -> DataFrame:
+    """The English service labels of the cubes."""
+    return label_members([c.select("SERVICIO_AEREO_en") for c in cubes], "AirService")
 
 
-def _stored_dimension(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
-    stored = store_once(build(), f"{job_dir(spark, tables_dir, 'warehouse')}/{name}")
-    return stored
+def numbered(members: DataFrame, name: str) -> DataFrame:
+    """A dimension of labels, with dense ids in byte order."""
+    return surrogate_key(members, [name], f"{name}Id", dtype="smallint").select(f"{name}Id", name)
+
+
+def extended(rows: DataFrame, order: Sequence[str], id_name: str, path: str, dtype: str) -> DataFrame:
+    """Add to the dimension at ``path`` the ``rows`` that it lacks; return what is stored then.
+
+    New rows are numbered on from the highest stored id, in ``order``. Stored rows are
+    left as they are, so a repeated call adds nothing.
+    """
+    spark, start = rows.sparkSession, 0
+    stored = spark.read.parquet(path) if is_complete(spark, path) else None
+    if stored:
+        start = (stored.agg(F.max(id_name)).first()[0] or 0) + 1 if not stored.isEmpty() else 0
+        rows = rows.exceptAll(stored.select(*rows.columns))
+    new = surrogate_key(rows, order, id_name, start=start, dtype=dtype)
+    if not stored or not new.isEmpty():
+        new.write.mode("append" if stored else "overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _stored_dimension(spark: SparkSession, tables_dir: str, name: str,
+                      members: Callable[[], DataFrame]) -> DataFrame:
+    """A stored dimension is returned as it is; only a missing one is built."""
+    path = f"{job_dir(spark, tables_dir, 'warehouse')}/{name}"
+    return store_once(lambda: numbered(members(), name), path).select(f"{name}Id", name)
 
 
 def territory_dimension_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Territory dimension, stored once; a later build returns the stored ids."""
     return _stored_dimension(spark, tables_dir, "Territory",
-                             lambda: territory_dimension(read_table(spark, tables_dir, "territory_cube")))
+                             lambda: territory_members(read_table(spark, tables_dir, "territory_cube")))
 
 
 def movement_dimension_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """AircraftMovement dimension, stored once; a later build returns the stored ids."""
-    return _stored_dimension(spark, tables_dir, "AircraftMovement", lambda: movement_dimension(
+    return _stored_dimension(spark, tables_dir, "AircraftMovement", lambda: movement_members(
         read_table(spark, tables_dir, "territory_cube"), read_table(spark, tables_dir, "airport_cube")))
 
 
 def service_dimension_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """AirService dimension, stored once; a later build returns the stored ids."""
-    return _stored_dimension(spark, tables_dir, "AirService", lambda: service_dimension(
+    return _stored_dimension(spark, tables_dir, "AirService", lambda: service_members(
         read_table(spark, tables_dir, "territory_cube"), read_table(spark, tables_dir, "airport_cube")))
 
 

@@ -43,7 +43,8 @@ FETCH_ORDER = ("fetched_at", "file_id", "line_no")
 HEADER, BLANK, PARSED = "header", "blank", "parsed"
 FIELD_COUNT, BAD_VALUE, NO_HEADER = "field_count", "bad_value", "no_header"
 
-_INTEGER_OR_EMPTY = r"^(-?[0-9]+)?$"
+# \z is the very end; $ would also match before a closing carriage return.
+_INTEGER_OR_EMPTY = r"^(-?[0-9]+)?\z"
 
 
 def header_layout(header: Column) -> list[Column]:
@@ -76,16 +77,18 @@ def bind_fields(rows: DataFrame) -> DataFrame:
     ``outcome`` is ``header``, ``blank``, ``parsed`` or a quarantine reason:
     ``no_header`` (its file has no header line), ``field_count`` (more or fewer
     fields than the header) or ``bad_value`` (``OBS_VALUE`` neither empty nor an
-    optionally signed integer). Text columns keep the field exactly as read.
+    optionally signed integer that fits 64 bits). Text columns keep the field exactly as read.
     """
     data = rows.select(*LINE_COLUMNS, "line", "bom", "columns", "positions",
                        csv_fields("line").alias("_fields"))
     raw = {c: _bound(F.col("_fields"), F.col("positions"), i) for i, c in enumerate(BOUND_COLUMNS)}
+    value = F.coalesce(raw[V.VALUE], F.lit(""))
     outcome = (F.when(F.col("line_no") == 0, F.lit(HEADER))
                .when(F.col("line") == "", F.lit(BLANK))
                .when(F.col("columns").isNull(), F.lit(NO_HEADER))
                .when(F.size("_fields") != F.col("columns"), F.lit(FIELD_COUNT))
-               .when(~F.coalesce(raw[V.VALUE], F.lit("")).rlike(_INTEGER_OR_EMPTY), F.lit(BAD_VALUE))
+               .when(~value.rlike(_INTEGER_OR_EMPTY) | ((value != "") & value.try_cast("bigint").isNull()),
+                     F.lit(BAD_VALUE))
                .otherwise(F.lit(PARSED)))
     return data.select(
         *LINE_COLUMNS, "line", "bom", "columns", outcome.alias("outcome"),

@@ -42,20 +42,20 @@ def _zero(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(0))
 
 
-def route_table(cube: DataFrame, airports: DataFrame, movements: DataFrame, services: DataFrame) -> DataFrame:
+def route_table(cube: DataFrame, airports: DataFrame) -> DataFrame:
     """Commercial passengers per base airport, stopover airport and month, with both endpoints' coordinates.
 
-    Only the fact rows of the commercial total and the Total movement are needed, so
-    the cube is first reduced to rows carrying those labels (looked up from their
-    codes) and to passengers; the fact load then runs on that slice.
+    Only the commercial total and the Total movement are needed, so the cube is first
+    reduced to rows carrying those labels (looked up from their codes) and to passengers.
     """
     total_service = cube.filter(F.col(V.SERVICE) == V.SERVICE_TOTAL).select("SERVICIO_AEREO_en").distinct()
     total_movement = cube.filter(F.col(V.MOVEMENT) == V.MOVEMENT_TOTAL).select("MOVIMIENTO_AERONAVE_en").distinct()
     slice_ = (cube.filter(F.col(V.MEASURE) == V.PASSENGERS)
               .join(total_service, "SERVICIO_AEREO_en", "left_semi")
               .join(total_movement, "MOVIMIENTO_AERONAVE_en", "left_semi"))
-    facts, _ = FA.traffic_per_airport(slice_, airports, movements, services)
-    facts = facts.filter(F.col("Passengers").isNotNull())
+    facts = (FA.airport_series(slice_, airports)
+             .groupBy("BaseAirportId", "StopoverAirportId", "MOVIMIENTO_AERONAVE_en", "SERVICIO_AEREO_en", "Date")
+             .agg(F.sum("Passengers").alias("Passengers")).filter(F.col("Passengers").isNotNull()))
     ends = airports.select("AirportId", "AirportCode", "Latitude", "Longitude")
     return (facts
             .join(ends.toDF("BaseAirportId", "Base", "BaseLat", "BaseLon"), "BaseAirportId")
@@ -65,9 +65,7 @@ def route_table(cube: DataFrame, airports: DataFrame, movements: DataFrame, serv
 
 def _route_table_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     cube = read_table(spark, tables_dir, "airport_cube")
-    territory = read_table(spark, tables_dir, "territory_cube")
-    airports = D.airport_dimension(cube, read_table(spark, tables_dir, "airport_gazetteer"))
-    return route_table(cube, airports, D.movement_dimension(territory, cube), D.service_dimension(territory, cube))
+    return route_table(cube, D.airport_dimension(cube, read_table(spark, tables_dir, "airport_gazetteer")))
 
 
 def route_table_build(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,8 +17,8 @@ from airstar.sources.tables import read_table
 
 
 def territory_year_passengers(cube: DataFrame) -> DataFrame:
-    """Commercial passengers per territory and year over all stopovers and both movements."""
-    rows = cube.filter(is_monthly_code(V.PERIOD)
+    """Commercial passengers per island and year over all stopovers and both movements."""
+    rows = cube.filter(is_monthly_code(V.PERIOD) & F.col(V.TERRITORY).rlike(r"^ES70[0-9]\z")
                        & (F.col(V.SERVICE) == V.SERVICE_TOTAL) & (F.col(V.MEASURE) == V.PASSENGERS)
                        & (F.col(V.MOVEMENT) == V.MOVEMENT_TOTAL)
                        & (F.col(V.STOPOVER) == V.TERRITORY_STOPOVERS["total"]))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -33,28 +32,12 @@ def build_session(master: str | None = None, app_name: str = "airstar",
     return builder.getOrCreate()
 
 
-def _local_scratch(spark: SparkSession) -> str | None:
-    """A fresh scratch folder for a local-mode session that names no shared folder.
-
-    In local mode the driver and the executors share one machine, so a local folder
-    is reachable by all of them. On a cluster nothing is chosen here.
-    """
-    if not spark.sparkContext.master.startswith("local"):
-        return None
-    folder = tempfile.mkdtemp(prefix="airstar-")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{folder}/checkpoints")
-    spark.conf.set(OUTPUT_DIR_CONF, f"{folder}/outputs")
-    return f"{folder}/outputs"
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for job outputs and lineage cuts.
 
     Taken from ``spark.airstar.output.dir`` when set, otherwise from the cluster's
-    ``spark.checkpoint.dir``. Every executor must be able to reach it, so on a
-    cluster a machine-local folder is never chosen here; only a local-mode session
-    without either setting gets a scratch folder of its own.
+    ``spark.checkpoint.dir``. Every executor must be able to reach it, so no folder is
+    chosen here.
     """
     explicit = spark.conf.get(OUTPUT_DIR_CONF, None)
     if explicit:
@@ -65,9 +48,6 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/") + "/airstar"
-    scratch = _local_scratch(spark)
-    if scratch:
-        return scratch
     raise RuntimeError(
         "no shared folder: set spark.checkpoint.dir (or spark.airstar.output.dir) "
         "to a location every executor can reach")
@@ -81,8 +61,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return
-    if not _local_scratch(spark):
-        raise RuntimeError("spark.checkpoint.dir is not set; checkpoint() needs a shared folder")
+    raise RuntimeError("spark.checkpoint.dir is not set; checkpoint() needs a shared folder")
 
 
 def job_dir(spark: SparkSession, tables_dir: str, job: str) -> str:
