@@ -24,6 +24,7 @@ UNITS = 8
 LANES = 2048  # segments read side by side
 SAMPLE_ROWS = 8000  # labelled texts to learn from, one excerpt each
 EXCERPT = 120
+BATCH = 256  # segments per update of the weights
 UNKNOWN = "und"
 
 
@@ -106,7 +107,7 @@ def _segments(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             np.minimum(SEGMENT, sizes[owner] - nth * SEGMENT))
 
 
-def train(texts: list[bytes], labels: list[str], epochs: int = 5, rate: float = 0.01,
+def train(texts: list[bytes], labels: list[str], updates: int = 320, rate: float = 0.01,
           seed: int = 5) -> Model:
     """Fit the network to labelled texts; a rare language weighs as much as a common one."""
     random = np.random.default_rng(seed)
@@ -125,10 +126,11 @@ def train(texts: list[bytes], labels: list[str], epochs: int = 5, rate: float =
     weight = (weight / weight.mean()).astype(np.float32)
     weights = [*model.readers[0], *model.readers[1], model.out]
     means, squares, step = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
+    epochs = -(-updates * BATCH // max(1, len(rows)))
     for epoch in range(epochs):
         order = random.permutation(len(rows))
-        for at in range(0, len(order), 256):
-            batch = order[at:at + 256]
+        for at in range(0, len(order), BATCH):
+            batch = order[at:at + BATCH]
             steps = rows[batch].T.astype(np.intp)
             chances, forth, back = _positions(model, steps, keep=True)
             valid = np.arange(SEGMENT)[:, None] < lengths[batch]
