@@ -167,11 +167,18 @@ def document_chances(model: Model, texts: list[bytes]) -> np.ndarray:
 
 
 def labelled_sample(docs: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
-    """An excerpt from the middle of up to ``rows`` labelled texts, the same in every run."""
+    """An excerpt from the middle of up to ``rows`` labelled texts, the same in every run.
+
+    About twice as many texts are drawn by their hash, so that each task hands on only
+    a few; equal excerpts count once, however many copies of a text there are.
+    """
+    labelled = docs.where("lang is not null")
+    share = 2 * rows / max(1, labelled.count())
     middle = F.greatest(F.length("text") / 2 - EXCERPT / 2, F.lit(1)).cast("int")
-    return (docs.where("lang is not null and text rlike '\\\\p{L}'")
+    drawn = F.xxhash64("text", "lang")
+    return (labelled.where(drawn / 2.0 ** 64 + 0.5 < share).where(F.col("text").rlike(r"\p{L}"))
             .select("lang", F.substring(F.col("text"), middle, F.lit(EXCERPT)).alias("text"))
-            .orderBy(F.xxhash64("text", "lang"), "text", "lang").limit(rows))
+            .distinct().orderBy(F.xxhash64("text", "lang"), "text", "lang").limit(rows))
 
 
 def fit(docs: DataFrame) -> Model | None:
