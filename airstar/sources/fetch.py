@@ -57,6 +57,10 @@ def _frame(dataset_id: str, fetched_at: dt.datetime, first: int, lines: list[str
                          "line_no": range(first, first + len(lines)), "line": lines})
 
 
+# With a number given, adaptive execution does not merge the few, small requests into one task.
+FETCH_TASKS = 64
+
+
 def fetch_lines(manifest: DataFrame, url_col: str = "url", timeout: float = 300.0) -> DataFrame:
     """Landed lines of every dataset of ``manifest`` (``dataset_id`` and ``url_col``).
 
@@ -68,7 +72,7 @@ def fetch_lines(manifest: DataFrame, url_col: str = "url", timeout: float = 300.
             for dataset_id, url in zip(batch["dataset_id"], batch[url_col]):
                 yield from _lines_of(dataset_id, url, timeout)
 
-    requests = manifest.select("dataset_id", url_col).repartition("dataset_id")
+    requests = manifest.select("dataset_id", url_col).repartition(FETCH_TASKS, "dataset_id")
     lines = requests.mapInPandas(fetch, FETCHED_SCHEMA)
     return lines.select(F.xxhash64("dataset_id", "fetched_at").alias("file_id"), "dataset_id",
                         "fetched_at", "line_no", "line")

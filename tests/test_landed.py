@@ -182,3 +182,14 @@ def test_parse_stays_in_the_jvm(spark, lines):
     from tests.oracle import plan_text
     plan = plan_text(L.parsed_observations(lines))
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_odd_values_are_quarantined(spark):
+    # Made-up lines: a carriage return, a number beyond 64 bits, a control character in a label.
+    lines = ["AEROPUERTO_BASE#es,OBS_VALUE", "a,12", "a,12\r", "a,\r", "a,12345678901234567890123", "a\x01b,7", "a,"]
+    rows = spark.createDataFrame([(1, "AT", dt.datetime(2025, 1, 1), n, x) for n, x in enumerate(lines)],
+                                 "file_id long, dataset_id string, fetched_at timestamp, line_no long, line string")
+    parsed = L.parsed_observations(rows).select("line_no", "AEROPUERTO_BASE_es", "OBS_VALUE").collect()
+    assert sorted(map(tuple, parsed)) == [(1, "a", 12), (5, "a\x01b", 7), (6, "a", None)]
+    bad = L.quarantined_lines(rows).select("line_no", "reason").collect()
+    assert sorted(map(tuple, bad)) == [(2, "bad_value"), (3, "bad_value"), (4, "bad_value")]
