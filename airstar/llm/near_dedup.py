@@ -6,9 +6,12 @@ which makes signatures less noisy than with independent hashes. Shingles are ask
 their next rank only while a slot is still empty; for most texts one or two ranks do.
 
 Documents that agree in a band of slots are candidates. A bucket of many near copies is
-not compared pair by pair: its most central member is compared with the others, links
-are joined to components, and only members that ended in different components of one
-bucket are then compared with each other.
+not compared pair by pair: its most central member is compared with the others, and links
+are joined to components. Where members of a bucket stay apart, two of them can still be
+similar. They then share a shingle that the centre lacks, so the bucket is divided by such
+shingles. Of the new buckets, small ones are compared pair by pair and large ones get a
+centre again, until none holds members that are apart. ``divided`` names the one
+exception, which it finds by sizes.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ SHINGLE_WORDS = 4
 SIMILAR_PERCENT = 80
 # With 5 slots a band, 25 bands miss one pair in 20,000 at a similarity of 0.8.
 BANDS, ROWS = 25, 5
+SMALL = 50  # members of a divided bucket that are compared pair by pair, not over a centre
 SLOTS = 127  # a prime, so that any step visits every slot
 _BOUNDS = np.array([-(-(k << 64) // SLOTS) for k in range(SLOTS)], np.uint64)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -108,8 +112,14 @@ def sketches(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
         run, "doc_id long, n_shingles long, digest string, bands array<long>")
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose full sets of shingles are similar enough."""
+def compared(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Compare the full sets of shingles of the pairs ``node, centre``.
+
+    Adds the sizes of both sets and of what they share, whether they are ``similar``, and
+    hashes of shingles that the centre lacks. Of these, a text similar to ``node`` must hold
+    ``need`` or more, so two such texts also meet in the first ones if the last
+    ``need - 1`` are left out on either side.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         @functools.lru_cache(256)
@@ -119,19 +129,28 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) ->
             return frozenset(runs if len(words) >= shingle else [tuple(words)])
 
         for batch in batches:
-            kept = []
+            rows = []
             for x, y in zip(batch.column(2), batch.column(3)):
                 x, y = shingles(x.as_py()), shingles(y.as_py())
                 both = len(x & y)
-                kept.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select([0, 1]).filter(pa.array(kept, pa.bool_()))
+                need = max(1, -(-percent * len(x) // 100) - both)
+                extra = sorted(xxhash.xxh3_64_intdigest(b" ".join(run)) >> 1 for run in x - y)
+                rows.append((len(x), len(y), both, 100 * both >= percent * (len(x) + len(y) - both),
+                             extra[:max(0, len(extra) - need + 1)]))
+            columns = list(zip(*rows)) or [()] * 5
+            types = [pa.int64()] * 3 + [pa.bool_(), pa.list_(pa.int64())]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), *map(pa.array, columns, types)],
+                ["node", "centre", "n", "n_centre", "both", "similar", "extra"])
 
-    used = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    used = pairs.select(F.explode(F.array("node", "centre")).alias("id")).distinct()
     texts = docs.selectExpr("cast(doc_id as long) id", "text").where("text is not null").join(
         used, "id", "left_semi")
-    with_texts = (pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
-                  .select("a", "b", "text_a", "text_b"))
-    return with_texts.mapInArrow(run, "a long, b long").distinct()
+    with_texts = (pairs.join(texts.toDF("node", "text"), "node")
+                  .join(texts.toDF("centre", "text_centre"), "centre")
+                  .select("node", "centre", "text", "text_centre"))
+    return with_texts.mapInArrow(run, "node long, centre long, n long, n_centre long, both long, "
+                                      "similar boolean, extra array<long>")
 
 
 def components(links: DataFrame, folder: str) -> DataFrame:
@@ -166,6 +185,48 @@ def components(links: DataFrame, folder: str) -> DataFrame:
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
 
 
+def centred(members: DataFrame, weights: DataFrame) -> DataFrame:
+    """Pairs ``node, centre`` of the members of every bucket and its heaviest one.
+
+    A centre is heavier than all that it is compared with. Whatever bucket these get
+    into later thus has a lighter centre, so no comparison comes round again.
+    """
+    weighted = members.join(weights, "node")
+    centres = weighted.groupBy("bucket").agg(F.max(F.struct("weight", "node"))["node"].alias("centre"))
+    return members.join(centres, "bucket").where("node != centre").select("node", "centre").distinct()
+
+
+def divided(placed: DataFrame, percent: int) -> DataFrame:
+    """Smaller buckets, without the centres, for members that are still apart.
+
+    Let ``o`` not be similar to the centre and ``m`` be similar to ``o``. If all that they
+    share is in the centre, they share no more than ``o`` and the centre do, so ``m`` must
+    be smaller than the centre. Otherwise they share a shingle that the centre lacks. The
+    first case is rare and nearly ruled out by the sizes of the sets; each pair that they
+    leave is a bucket of its own.
+    """
+    apart = placed.groupBy("centre").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    placed = placed.join(apart.where("low < high").select("centre"), "centre", "left_semi")
+    members = placed.select("centre", "node", "component", F.explode("extra").alias("run")).select(
+        F.xxhash64("centre", "run").alias("bucket"), "node", "component")
+    # Neighbouring shingles often have the same members; one bucket does for them.
+    content = F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("content")
+    kept = (members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), content,
+                                          F.min("component").alias("low"), F.max("component").alias("high"))
+            .where("low < high").groupBy("size", "content").agg(F.min("bucket").alias("bucket")))
+    by_shingle = members.join(kept, "bucket").select("bucket", "node", "component", "size")
+
+    inside = placed.where(F.col("both") * 100 >= F.col("n") * percent)
+    o, m = inside.where("not similar").alias("o"), inside.where("n < n_centre").alias("m")
+    by_size = o.join(m, (F.col("o.centre") == F.col("m.centre"))
+                     & (F.col("o.component") != F.col("m.component"))
+                     & (F.least("o.both", "m.both") * (100 + percent)
+                        >= (F.col("o.n") + F.col("m.n")) * percent))
+    side = [F.struct(f"{x}.node", f"{x}.component") for x in "om"]
+    pairs = by_size.select(F.xxhash64("o.node", "m.node").alias("bucket"), F.explode(F.array(*side)).alias("x"))
+    return by_shingle.unionAll(pairs.select("bucket", "x.node", "x.component", F.lit(2).alias("size")))
+
+
 def near_duplicates(docs: DataFrame, folder: str, shingle: int = SHINGLE_WORDS,
                     percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Group ``doc_id, text`` whose shingle sets have a similarity of ``percent`` or more.
@@ -180,33 +241,34 @@ def near_duplicates(docs: DataFrame, folder: str, shingle: int = SHINGLE_WORDS,
     # Equal sets are one node from here on, however many copies there are.
     nodes = staged(sketched.where("digest is not null and doc_id is not null").groupBy("digest")
                    .agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")), f"{folder}/nodes")
-    banded = nodes.select("node", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = staged(banded.join(shared, "band"), f"{folder}/members")
+    banded = nodes.select("node", F.explode("bands").alias("bucket"))
+    shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = staged(banded.join(shared, "bucket"), f"{folder}/members")
     # A copy with few changes shares many large buckets, so the sum finds the centre.
-    weights = members.groupBy("node").agg(F.sum("size").alias("weight"))
-    centres = members.join(weights, "node").groupBy("band").agg(
-        F.max(F.struct("weight", "node"))["node"].alias("centre"))
-    stars = members.join(centres, "band").where("node != centre").select(
-        F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct()
-    links = staged(confirmed(stars, docs, shingle, percent), f"{folder}/links-1")
-    grouped = components(links, f"{folder}/groups-1")
-
-    placed = staged(members.join(grouped.withColumnRenamed("id", "node"), "node", "left").select(
-        "band", "node", F.coalesce("component", "node").alias("component")), f"{folder}/placed")
-    main = (placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
-            .groupBy("band").agg(F.max(F.struct("n", "component"))["component"].alias("main"),
-                                 F.count(F.lit(1)).alias("parts")).where("parts > 1"))
-    outside = placed.join(main, "band").where("component != main").select(
-        "band", F.col("node").alias("other"), F.col("component").alias("apart"))
-    rest = outside.join(placed, "band").where("component != apart").select(
-        F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
-    rest = rest.join(stars, ["a", "b"], "left_anti")
-    more = staged(confirmed(rest, docs, shingle, percent), f"{folder}/links-2")
-    final = components(links.unionAll(more), f"{folder}/groups-2")
+    weights = staged(members.groupBy("node").agg(F.sum("size").alias("weight")), f"{folder}/weights")
+    pairs = stars = staged(centred(members, weights), f"{folder}/pairs-0")
+    groups, turn = None, 0
+    while groups is None or not pairs.isEmpty():
+        found = staged(compared(pairs, docs, shingle, percent), f"{folder}/compared-{turn}")
+        links = found.where("similar").select(F.col("node").alias("a"), F.col("centre").alias("b"))
+        if groups is not None:
+            links = links.unionAll(groups.toDF("a", "b"))
+        groups = components(links, f"{folder}/groups-{turn}")
+        placed = found.join(stars, ["node", "centre"], "left_semi").join(
+            groups.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
+        turn += 1
+        smaller = staged(divided(placed, percent), f"{folder}/members-{turn}")
+        # The limit rises, so members that no centre settles don't take a round each.
+        limit = SMALL * 10 ** (turn - 1)
+        stars = staged(centred(smaller.where(F.col("size") > limit), weights), f"{folder}/stars-{turn}")
+        small = smaller.where(F.col("size") <= limit)
+        direct = small.alias("a").join(small.alias("b"), (F.col("a.bucket") == F.col("b.bucket"))
+                                       & (F.col("a.component") < F.col("b.component")))
+        pairs = staged(direct.select("a.node", F.col("b.node").alias("centre")).unionAll(stars).distinct(),
+                       f"{folder}/pairs-{turn}")
 
     classes = nodes.select("digest", "node").join(
-        final.withColumnRenamed("id", "node"), "node", "left").select(
+        groups.withColumnRenamed("id", "node"), "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return (sketched.join(classes, "digest", "left")
