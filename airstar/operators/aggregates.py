@@ -9,20 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Distinct combinations of ``cols``."""
-    return df.select(*cols).distinct()
-
-
-def distinct_values(df: DataFrame, col: str) -> DataFrame:
-    """Members of one column, null included when present."""
-    return df.select(col).distinct()
-
-
 def member_sum(member_col: str, member, value: str | Column = "OBS_VALUE",
                zero_if_absent: bool = False) -> Column:
     """Sum of ``value`` over the rows of one member, a null value counting as 0.
@@ -51,18 +41,14 @@ def has_member(member_col: str, members: Iterable) -> Column:
 
 
 def pivot_sum(df: DataFrame, index: Sequence[str], column: str, value: str,
-              members: Mapping[str, object] | Sequence | None = None,
+              members: Mapping[str, object] | Sequence,
               drop_null_keys: bool = True) -> DataFrame:
     """Long to wide: one column per member holding the sum of its values.
 
     Repeated rows are summed as often as they occur and a null value counts as 0;
     a cell with no rows is null. Rows with a null index key are dropped. Members are
     ``{output name: member}``; a plain list names each column after its member.
-    Without members they are discovered with one extra job.
     """
-    if members is None:
-        found = [r[0] for r in df.select(column).distinct().filter(F.col(column).isNotNull()).collect()]
-        members = sorted(found)
     if not isinstance(members, Mapping):
         members = {str(m): m for m in members}
     base = df
@@ -103,24 +89,39 @@ def profile_domains(df: DataFrame, columns: Sequence[str] | None = None) -> Data
             .groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows")))
 
 
+MERGE_GROUPS = 512  # sketches of a column that meet in the last task, at most
+
+
 def approx_distinct_counts(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """HyperLogLog estimate of distinct non-null values per column, in one scan.
 
     Uses Apache DataSketches sketches: ``lg_config_k`` 14 keeps 16384 buckets, a
-    relative standard error near 0.8%, and small counts stay exact. The sketches
-    merge map-side, so a single scan with one small merge serves every column.
-    Columns of types the sketch does not take are counted by their text.
+    relative standard error near 0.8%, and small counts stay exact. Sketches take
+    64-bit hashes, as they would skip empty strings. Every task sketches its rows;
+    the sketches of many tasks are merged in groups, and those of the groups last.
     """
-    sketchable = {"string", "bigint", "int", "binary"}
-    types = dict(df.dtypes)
+    def hashed(c: str) -> Column:
+        return F.when(F.col(f"`{c}`").isNotNull(), F.xxhash64(F.col(f"`{c}`")))
 
-    def value(c: str):
-        col = F.col(f"`{c}`")
-        return col if types[c] in sketchable else col.cast("string")
-
-    est = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(value(c), lg_config_k)).alias(f"c{i}")
-                   for i, c in enumerate(df.columns)])
+    names = [f"c{i}" for i in range(len(df.columns))]
+    groups = df.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("group")).agg(
+        *[F.hll_sketch_agg(hashed(c), lg_config_k).alias(n) for c, n in zip(df.columns, names)])
+    merged = groups.agg(*[F.hll_sketch_estimate(F.hll_union_agg(n)).alias(n) for n in names])
     entries = F.array(*[F.struct(F.lit(c).alias("column"),
-                                 F.col(f"c{i}").cast("double").alias("approx_distinct"))
-                        for i, c in enumerate(df.columns)])
-    return est.select(F.inline(entries))
+                                 F.coalesce(n, F.lit(0)).cast("double").alias("approx_distinct"))
+                        for c, n in zip(df.columns, names)])
+    return merged.select(F.inline(entries))
+
+
+def change_on_year_before(yearly: DataFrame, key: str) -> DataFrame:
+    """Compare the ``passengers`` of each ``key`` and ``year`` with the year before.
+
+    Adds ``prev_passengers``, ``change`` and ``growth``; all are null when the year before
+    has no row or the key is null, and ``growth`` is null after a year without passengers.
+    """
+    years = Window.partitionBy(key).orderBy("year")
+    follows = F.col(key).isNotNull() & (F.lag("year").over(years) == F.col("year") - 1)
+    previous = F.col("prev_passengers")
+    return (yearly.withColumn("prev_passengers", F.when(follows, F.lag("passengers").over(years)))
+            .select(key, "year", "passengers", "prev_passengers", (F.col("passengers") - previous).alias("change"),
+                    F.when(previous != 0, F.col("passengers") / previous - 1).cast("double").alias("growth")))

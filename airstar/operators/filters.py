@@ -1,42 +1,12 @@
-"""Row filters with explicit null handling.
-
-A bare ``~col.rlike(...)`` drops rows whose value is null; the exclusions here keep
-them, since an unknown code is not one of the excluded members.
-"""
+"""Row filters of cubes and reports."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstar.functions.codes import ends_with, regex_match
-
-
-def keep_matching(df: DataFrame, col: str, pattern: str) -> DataFrame:
-    """Rows whose whole value matches ``pattern``; null never matches."""
-    return df.filter(regex_match(col, pattern))
-
-
-def exclude_matching(df: DataFrame, col: str, patterns: Iterable[str]) -> DataFrame:
-    """Drop rows whose value wholly matches any pattern; null values are kept."""
-    out = df
-    for p in patterns:
-        out = out.filter(~regex_match(col, p))
-    return out
-
-
-def exclude_suffix(df: DataFrame, col: str, suffix: str) -> DataFrame:
-    """Drop rows whose value ends in ``suffix``; null values are kept."""
-    return df.filter(~ends_with(col, suffix))
-
-
-def exclude_values(df: DataFrame, col: str, values: Iterable[str]) -> DataFrame:
-    """Drop rows holding one of ``values``; null values are kept."""
-    c = F.col(col)
-    return df.filter(c.isNull() | ~c.isin(*list(values)))
-
 
 def slice_cube(df: DataFrame, members: Mapping[str, object]) -> DataFrame:
     """Rows equal to every given member, such as one month at one airport."""

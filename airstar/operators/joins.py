@@ -7,21 +7,9 @@ and keeps a sort-merge join, with skewed partitions split, beyond it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 
 def join_country(gazetteer: DataFrame, countries: DataFrame, on: str = "iso_country") -> DataFrame:
     """Attach the country name to each gazetteer row; rows of other countries drop out."""
     return gazetteer.join(countries, on, "inner")
-
-
-def join_with_suffixes(left: DataFrame, right: DataFrame, on: str | Sequence[str],
-                       suffixes: tuple[str, str] = ("l", "r")) -> DataFrame:
-    """Inner equi-join; non-key columns present on both sides get the suffixes."""
-    keys = [on] if isinstance(on, str) else list(on)
-    clash = (set(left.columns) & set(right.columns)) - set(keys)
-    lhs = left.withColumnsRenamed({c: c + suffixes[0] for c in clash})
-    rhs = right.withColumnsRenamed({c: c + suffixes[1] for c in clash})
-    return lhs.join(rhs, keys, "inner")

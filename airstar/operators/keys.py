@@ -48,8 +48,3 @@ def surrogate_key(df: DataFrame, order_by: Sequence[str | Column], name: str,
     keyed = tagged.join(F.broadcast(offsets), "_part", "inner")
     ident = (F.col("_offset") + F.col("_pos") + F.lit(start)).cast(dtype)
     return keyed.select(*[F.col(f"`{c}`") for c in df.columns], ident.alias(name))
-
-
-def sort_report(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Order a report by its keys; meant as the last step before display or export."""
-    return df.orderBy(*_order_cols(keys))

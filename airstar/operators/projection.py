@@ -1,11 +1,10 @@
-"""Column selection and renaming driven by names, suffixes and types."""
+"""Column selection driven by names, suffixes and types."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def columns_with_suffix(df: DataFrame, suffix: str) -> list[str]:
@@ -26,25 +25,9 @@ def drop_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
     return df.drop(*names)
 
 
-def select_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Pick and order columns."""
-    return df.select(*[F.col(n) for n in names])
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename columns; keys that name no column are ignored."""
-    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
-
-
 def select_by_type(df: DataFrame, dtype: str, exclude: Iterable[str] = ()) -> DataFrame:
     """Columns of one simple type (``string``, ``bigint`` ...), except those excluded."""
     excluded = set(exclude)
     keep = [f.name for f in df.schema.fields
             if f.dataType.simpleString() == dtype and f.name not in excluded]
     return df.select(*keep)
-
-
-def ensure_columns(df: DataFrame, names: Iterable[str], dtype: str) -> DataFrame:
-    """Add each absent column as all-null of ``dtype``."""
-    absent = {n: F.lit(None).cast(dtype) for n in names if n not in df.columns}
-    return df.withColumns(absent) if absent else df

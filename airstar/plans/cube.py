@@ -16,10 +16,10 @@ from airstar.functions.periods import is_monthly_code, parse_period
 from airstar.operators.aggregates import (approx_distinct_counts, member_value, pivot_sum,
                                           profile_columns, profile_domains, table_shape)
 from airstar.operators.filters import slice_cube
-from airstar.operators.projection import drop_by_suffix, drop_columns
+from airstar.operators.projection import drop_by_suffix, drop_columns, select_by_type
 from airstar.plans import vocabulary as V
 from airstar.session import job_dir
-from airstar.sources.csv import write_csv
+from airstar.sources.csv import scan_cube_csv, write_csv
 from airstar.sources.tables import CUBE_TABLES, read_table
 
 STATUS_CODES = ("ESTADO_OBSERVACION_CODE", "CONFIDENCIALIDAD_OBSERVACION_CODE")
@@ -56,9 +56,7 @@ def cube_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cube_domain_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Members and row counts of every string column of the airport cube but the period label."""
     cube = read_table(spark, tables_dir, "airport_cube")
-    cols = [f.name for f in cube.schema.fields
-            if f.dataType.simpleString() == "string" and f.name != "TIME_PERIOD_es"]
-    return profile_domains(cube, cols)
+    return profile_domains(select_by_type(cube, "string", exclude=["TIME_PERIOD_es"]))
 
 
 def territory_cube_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,9 +69,7 @@ def territory_cube_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = job_dir(spark, tables_dir, "territory_cube_profile")
     table_shape(cleaned).write.mode("overwrite").parquet(f"{root}/shape")
     profile_columns(cleaned).write.mode("overwrite").parquet(f"{root}/columns")
-    cols = [f.name for f in cleaned.schema.fields
-            if f.dataType.simpleString() == "string" and f.name != "TIME_PERIOD_es"]
-    return profile_domains(cleaned, cols)
+    return profile_domains(select_by_type(cleaned, "string", exclude=["TIME_PERIOD_es"]))
 
 
 def stopover_code_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,18 +87,13 @@ def cube_repeated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_rows(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Groups of two or more identical rows (nulls equal), with ``key`` and the copy count.
 
-    Rows equal in every column are equal in ``key``, so only rows whose key occurs
-    twice or more can form such a group. Those keys are found first from the key
-    columns alone, combined map-side; the full rows are then grouped only under them.
-    The wide shuffle thus carries the few candidate rows, not the whole table.
+    Rows are grouped by ``key`` and a 128-bit digest of their other columns, so the
+    shuffle carries no labels.
     """
-    candidates = (df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-                  .filter(F.col("_n") >= 2).drop("_n"))
-    cond = [df[k].eqNullSafe(candidates[k]) for k in key]
-    rows = df.join(candidates, cond, "left_semi")
-    groups = rows.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(
-        F.count(F.lit(1)).alias("copies"))
-    return groups.filter(F.col("copies") >= 2).select(*key, "copies")
+    others = [F.col(f"`{c}`") for c in df.columns if c not in key]
+    digest = F.md5(F.to_json(F.struct(*others))) if others else F.lit("")
+    return (df.groupBy(*key, digest.alias("digest")).agg(F.count(F.lit(1)).alias("copies"))
+            .filter(F.col("copies") >= 2).select(*key, "copies"))
 
 
 def confidential_cells_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,10 +208,14 @@ def month_slice(cube: DataFrame, period_label: str, base_code: str,
 
 def airport_month_slice_export(spark: SparkSession, tables_dir: str,
                                period_label: str = "06/2025", base_code: str = "ES_Q000000") -> DataFrame:
-    """Export one base airport's passenger rows of one month to a single headed CSV file."""
+    """Export one base airport's passenger rows of one month to a single headed CSV file.
+
+    Returns what the file holds. The next export replaces it.
+    """
     rows = month_slice(read_table(spark, tables_dir, "airport_cube"), period_label, base_code)
-    write_csv(rows, f"{job_dir(spark, tables_dir, 'airport_month_slice')}/csv", single_file=True)
-    return rows
+    folder = f"{job_dir(spark, tables_dir, 'airport_month_slice')}/csv"
+    write_csv(rows, folder, single_file=True)
+    return scan_cube_csv(spark, folder)
 
 
 _AIRPORT_COLUMNS = ["AEROPUERTO_BASE_es", "AEROPUERTO_BASE_en", "AEROPUERTO_BASE_CODE",

@@ -239,8 +239,12 @@ def fuzzy_match_airports(members: DataFrame, gazetteer: DataFrame, threshold: fl
                          F.length("name").alias("_cand_len"))
     pairs = m.select("label", "code", "_country", "_cand_len", "_len").join(g, ["_country", "_cand_len"], "inner")
     longest = F.greatest(F.col("_len"), F.col("_cand_len"))
+    # With a limit the distance of unlike names, -1, is found after a few characters.
+    limit = F.ceil(longest * (1 - t)).cast("int")
     scored = (pairs.filter(longest > 0)
-              .withColumn("score", F.lit(1.0) - F.levenshtein("label", "name") / longest)
+              .withColumn("_distance", F.call_function("levenshtein", F.col("label"), F.col("name"), limit))
+              .filter(F.col("_distance") >= 0)
+              .withColumn("score", F.lit(1.0) - F.col("_distance") / longest)
               .filter(F.col("score") >= F.lit(t)))
     best = Window.partitionBy("code", "label").orderBy(F.col("score").desc(), F.col("ident").asc(), F.col("id").asc())
     return (scored.withColumn("_rank", F.row_number().over(best)).filter(F.col("_rank") == 1)

@@ -155,6 +155,20 @@ def value_revisions(observations: DataFrame) -> DataFrame:
             .drop("_prev_line"))
 
 
+def both_directions(observations: DataFrame) -> DataFrame:
+    """Latest arrivals and departures side by side, with arrivals minus departures.
+
+    One row per base, stopover, service, period and measure. A side that never landed is
+    null, and so is the difference then. Both sides come from one aggregation.
+    """
+    row = F.struct(*FETCH_ORDER, V.VALUE)
+    sides = [F.max(F.when(F.col(V.MOVEMENT) == code, row))[V.VALUE].alias(name)
+             for name, code in V.MOVEMENT_PARTS.items()]
+    return (observations.filter(F.col(V.MOVEMENT).isin(*V.MOVEMENT_PARTS.values()))
+            .groupBy(*V.AIRPORT_OBSERVATION_KEY).agg(*sides)
+            .withColumn("difference", F.col("arrivals") - F.col("departures")))
+
+
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "landed_lines").select(*LINE_COLUMNS, "line")
 
@@ -202,6 +216,11 @@ def landed_value_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return value_revisions(parsed_observations(_lines(spark, tables_dir)))
 
 
+def landed_arrivals_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Do as many passengers, goods and flights leave on a route as arrive?"""
+    return both_directions(parsed_observations(_lines(spark, tables_dir)))
+
+
 # SQL stating the same results over the landed_lines view, for DuckDB. Commas outside
 # quotes are found by counting the quotes before each character (an even count means
 # outside), replaced by a separator, and the line is split on it.
@@ -274,3 +293,16 @@ SELECT {_KEY_SQL}, old_value, new_value, old_fetched_at, new_fetched_at FROM (
   WINDOW w AS (PARTITION BY {_KEY_SQL} ORDER BY fetched_at, file_id, line_no))
 WHERE rn > 1 AND old_value IS DISTINCT FROM new_value
 """
+
+LANDED_ARRIVALS_DEPARTURES_SQL = f"""
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY {", ".join(V.AIRPORT_OBSERVATION_KEY)}, MOVIMIENTO_AERONAVE_CODE
+                                 ORDER BY fetched_at DESC, file_id DESC, line_no DESC) AS rn
+    FROM ({_PARSED_SQL}) p WHERE MOVIMIENTO_AERONAVE_CODE IN ('LLEGADA', 'SALIDA')) WHERE rn = 1)
+SELECT {", ".join(V.AIRPORT_OBSERVATION_KEY)},
+       max(OBS_VALUE) FILTER (WHERE MOVIMIENTO_AERONAVE_CODE = 'LLEGADA') AS arrivals,
+       max(OBS_VALUE) FILTER (WHERE MOVIMIENTO_AERONAVE_CODE = 'SALIDA') AS departures,
+       arrivals - departures AS difference
+FROM latest GROUP BY ALL
+"""

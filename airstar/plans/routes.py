@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from airstar.functions.codes import is_airport_level
 from airstar.functions.periods import code_month, code_year, is_monthly_code, month_start
 from airstar.functions.routes import endpoint_array, route_hover, route_name
+from airstar.operators.aggregates import change_on_year_before
 from airstar.plans import dimensions as D
 from airstar.plans import facts as FA
 from airstar.plans import vocabulary as V
@@ -121,17 +122,16 @@ def route_activity_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def month_gaps(cube: DataFrame) -> DataFrame:
     """Months strictly inside a route's active span with no passengers reported.
 
-    A route's span is expanded month by month (bounded by the calendar, not the
-    data) and the active months are removed with an anti-join.
+    Each active month is set beside the route's next one, and the months between the
+    two are listed.
     """
+    later = Window.partitionBy("base_code", "stopover_code").orderBy("month")
     active = (route_months(cube).filter(F.col("value") > 0)
-              .select("base_code", "stopover_code", month_start(V.PERIOD).alias("month")).distinct())
-    spans = (active.groupBy("base_code", "stopover_code")
-             .agg(F.min("month").alias("first"), F.max("month").alias("last"))
-             .filter(F.months_between("last", "first") >= 2))
-    inside = spans.select("base_code", "stopover_code", F.explode(F.sequence(
-        F.add_months("first", 1), F.add_months("last", -1), F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    return inside.join(active, ["base_code", "stopover_code", "month"], "left_anti")
+              .select("base_code", "stopover_code", month_start(V.PERIOD).alias("month"))
+              .filter(F.col("month").isNotNull()).withColumn("next", F.lead("month").over(later)))
+    return active.filter(F.months_between("next", "month") >= 2).select(
+        "base_code", "stopover_code", F.explode(F.sequence(
+            F.add_months("month", 1), F.add_months("next", -1), F.expr("INTERVAL 1 MONTH"))).alias("month"))
 
 
 def route_month_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,13 +173,7 @@ def yearly_change(cube: DataFrame) -> DataFrame:
     """Each base airport's yearly passengers with the change against the previous year."""
     yearly = (route_months(cube).groupBy("base_code", "year")
               .agg(F.sum(_zero("value")).alias("passengers")))
-    prev = yearly.select("base_code", (F.col("year") + 1).alias("year"), F.col("passengers").alias("prev_passengers"))
-    out = yearly.join(prev, ["base_code", "year"], "left")
-    growth = F.when(F.col("prev_passengers").isNull() | (F.col("prev_passengers") == 0), F.lit(None)) \
-        .otherwise(F.col("passengers") / F.col("prev_passengers") - 1)
-    return out.select("base_code", "year", "passengers", "prev_passengers",
-                      (F.col("passengers") - F.col("prev_passengers")).alias("change"),
-                      growth.cast("double").alias("growth"))
+    return change_on_year_before(yearly, "base_code")
 
 
 def base_passengers_yoy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,20 +187,23 @@ def reciprocity(cube: DataFrame) -> DataFrame:
     A route A to B reported by base A should have its mirror B to A reported by base
     B when B is itself a reporting airport. ``reverse_passengers`` is B's figure for
     the mirror (null when B reports no such route that year); ``one_way`` marks
-    routes with passengers whose mirror has none. Both sides come from the same
-    route-year aggregate, which Spark computes once and reuses; the set of reporting
-    airports is one row per base airport.
+    routes with passengers whose mirror has none. A route and its mirror meet in one
+    group of both airports and the year; the set of reporting airports is one row each.
     """
-    per_year = route_year_passengers(cube)
     bases = cube.select(F.col(V.BASE).alias("stopover_code")).distinct()
-    mirror = per_year.select(F.col("stopover_code").alias("base_code"),
-                             F.col("base_code").alias("stopover_code"), "year",
-                             F.col("passengers").alias("reverse_passengers"))
-    between = per_year.join(bases, "stopover_code", "left_semi")
-    out = between.join(mirror, ["base_code", "stopover_code", "year"], "left")
+    between = route_year_passengers(cube).join(bases, "stopover_code", "left_semi")
+    base, stopover = F.col("base_code"), F.col("stopover_code")
+    both_ways = Window.partitionBy(F.least(base, stopover), F.greatest(base, stopover), "year")
+
+    def passengers_of(route: Column) -> Column:
+        return F.max(F.when(route, F.col("passengers"))).over(both_ways)
+
+    reverse = (F.when(base < stopover, passengers_of(base > stopover))
+               .when(base > stopover, passengers_of(base < stopover))
+               .when(base == stopover, F.col("passengers")))
     one_way = (F.col("passengers") > 0) & (F.coalesce(F.col("reverse_passengers"), F.lit(0)) == 0)
-    return out.select("base_code", "stopover_code", "year", "passengers", "reverse_passengers",
-                      one_way.alias("one_way"))
+    return between.withColumn("reverse_passengers", reverse).select(
+        "base_code", "stopover_code", "year", "passengers", "reverse_passengers", one_way.alias("one_way"))
 
 
 def route_reciprocity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -320,7 +317,7 @@ s AS (SELECT base_code, stopover_code, min(month) AS f, max(month) AS l FROM a G
 e AS (SELECT base_code, stopover_code, CAST(unnest(generate_series(f + INTERVAL 1 MONTH, l - INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS DATE) AS month
       FROM s WHERE l >= f + INTERVAL 2 MONTH)
 SELECT e.base_code, e.stopover_code, e.month FROM e
-WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.base_code = e.base_code AND a.stopover_code = e.stopover_code AND a.month = e.month)
+WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.base_code IS NOT DISTINCT FROM e.base_code AND a.stopover_code = e.stopover_code AND a.month = e.month)
 """
 
 _ROUTE_YEAR_SQL = f"""

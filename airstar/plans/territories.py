@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstar.functions.periods import code_year, is_monthly_code
+from airstar.operators.aggregates import change_on_year_before
 from airstar.plans import vocabulary as V
 from airstar.sources.tables import read_table
 
@@ -29,15 +30,7 @@ def territory_year_passengers(cube: DataFrame) -> DataFrame:
 
 def territory_yearly_change(cube: DataFrame) -> DataFrame:
     """Each territory's yearly passengers with the change against the previous year."""
-    yearly = territory_year_passengers(cube)
-    prev = yearly.select("territory_code", (F.col("year") + 1).alias("year"),
-                         F.col("passengers").alias("prev_passengers"))
-    out = yearly.join(prev, ["territory_code", "year"], "left")
-    growth = (F.when(F.col("prev_passengers").isNull() | (F.col("prev_passengers") == 0), F.lit(None))
-              .otherwise(F.col("passengers") / F.col("prev_passengers") - 1))
-    return out.select("territory_code", "year", "passengers", "prev_passengers",
-                      (F.col("passengers") - F.col("prev_passengers")).alias("change"),
-                      growth.cast("double").alias("growth"))
+    return change_on_year_before(territory_year_passengers(cube), "territory_code")
 
 
 def territory_passengers_yoy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,6 +44,7 @@ WITH m AS (
   FROM territory_cube
   WHERE regexp_full_match(TIME_PERIOD_CODE, '[0-9]{4}-M[0-9]{2}') AND SERVICIO_AEREO_CODE = 'COMERCIAL'
     AND MEDIDAS_CODE = 'PASAJEROS' AND MOVIMIENTO_AERONAVE_CODE = 'TOTAL' AND AEROPUERTO_ESCALA_CODE = '_T'
+    AND regexp_full_match(TERRITORIO_CODE, 'ES70[0-9]')
   GROUP BY ALL),
 y AS (SELECT territory_code, CAST(substr(period, 1, 4) AS INTEGER) AS year,
              CAST(sum(coalesce(value, 0)) AS BIGINT) AS passengers FROM m GROUP BY ALL)

@@ -11,6 +11,7 @@ CASES = [
     (L.landed_csv_ingest, L.LANDED_CSV_INGEST_SQL),
     (L.landed_quarantine_report, L.LANDED_QUARANTINE_REPORT_SQL),
     (L.landed_fetch_audit, L.LANDED_FETCH_AUDIT_SQL),
+    (L.landed_arrivals_departures, L.LANDED_ARRIVALS_DEPARTURES_SQL),
     (L.landed_snapshot_upsert, L.LANDED_SNAPSHOT_UPSERT_SQL),
     (L.landed_value_revisions, L.LANDED_VALUE_REVISIONS_SQL),
 ]
