@@ -91,8 +91,10 @@ def repeated_rows(df: DataFrame, key: Sequence[str]) -> DataFrame:
     shuffle carries no labels.
     """
     others = [F.col(f"`{c}`") for c in df.columns if c not in key]
-    digest = F.md5(F.to_json(F.struct(*others))) if others else F.lit("")
-    return (df.groupBy(*key, digest.alias("digest")).agg(F.count(F.lit(1)).alias("copies"))
+    # A hash skips nulls, so it also takes where they are.
+    content = [*others, *[F.isnull(c) for c in others]]
+    digest = [F.xxhash64(F.lit(seed), *content).alias(f"digest_{seed}") for seed in (1, 2)]
+    return (df.groupBy(*key, *digest).agg(F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") >= 2).select(*key, "copies"))
 
 
