@@ -1,10 +1,11 @@
 """License notices in texts, by phrases and by an exact set-similarity join.
 
-The join finds every line that holds enough of the words of a notice, in any order and
-among other words. The words of all notices are ordered by how many documents hold
-them. A line can only reach the threshold if it shares one of the notice's rarest words
-(the prefix), is long enough, and has enough words left behind the first shared one;
-only lines that pass these filters are counted out.
+The join finds every text with a window that holds enough of the words of a notice, in
+any order and among other words. A window is half as long again as the notice and crosses
+line breaks, as notices are often wrapped. The words of all notices are ordered by how
+many documents hold them. A text can only reach the threshold if it shares one of the
+notice's rarest words (the prefix) and has enough words left behind the first shared one;
+only the windows of texts that pass these filters are counted out.
 """
 
 from __future__ import annotations
@@ -40,6 +41,7 @@ NOTICES = (
     ("cc0", "To the extent possible under law, the author has waived all copyright"),
 )
 CONTAINMENT = 0.8
+SPREAD = 1.5  # words of a window for each word of the notice
 
 # A word is a run of a-z, 0-9 and bytes of non-ASCII characters, after lower-casing A-Z.
 _SEPARATORS = bytes(b if 48 <= b < 58 or 97 <= b < 123 or b >= 128 else 32 for b in range(256))
@@ -53,6 +55,7 @@ class Notice(NamedTuple):
     label: str
     words: tuple[bytes, ...]  # distinct, rarest first
     need: int  # shared words that reach the threshold
+    window: int  # words in a row that may hold them
 
 
 class NoticeIndex:
@@ -64,14 +67,16 @@ class NoticeIndex:
         self.rank = rank
         self.by_prefix: dict[bytes, list[tuple[Notice, int]]] = defaultdict(list)
         for label, text in notices:
-            words = tuple(sorted(set(words_of(text.encode())), key=rank.__getitem__))
+            given = words_of(text.encode())
+            words = tuple(sorted(set(given), key=rank.__getitem__))
             need = math.ceil(threshold * len(words) - 1e-9)
             for place, word in enumerate(words[:len(words) - need + 1]):
-                self.by_prefix[word].append((Notice(label, words, need), place))
+                self.by_prefix[word].append((Notice(label, words, need, math.ceil(SPREAD * len(given))), place))
 
-    def matches(self, line: bytes) -> Iterator[tuple[str, float]]:
-        """Labels and containments of the notices that the line holds."""
-        words = sorted(self.rank.keys() & set(words_of(line)), key=self.rank.__getitem__)
+    def matches(self, text: bytes) -> Iterator[tuple[str, float]]:
+        """Labels and containments of the notices that the text holds."""
+        places = [(at, word) for at, word in enumerate(words_of(text)) if word in self.rank]
+        words = sorted({word for _, word in places}, key=self.rank.__getitem__)
         seen = set()
         for at, word in enumerate(words):
             for notice, place in self.by_prefix.get(word, ()):
@@ -79,9 +84,26 @@ class NoticeIndex:
                 if notice in seen or min(len(words) - at, len(notice.words) - place) < notice.need:
                     continue
                 seen.add(notice)
-                shared = len(set(words) & set(notice.words))
-                if shared >= notice.need:
-                    yield notice.label, shared / len(notice.words)
+                if len(set(words) & set(notice.words)) >= notice.need:
+                    shared = most_shared(places, notice)
+                    if shared >= notice.need:
+                        yield notice.label, shared / len(notice.words)
+
+
+def most_shared(places: list[tuple[int, bytes]], notice: Notice) -> int:
+    """The most different words of the notice that one window holds."""
+    sought, held, most = set(notice.words), Counter(), 0
+    own = [(at, word) for at, word in places if word in sought]
+    first = 0
+    for at, word in own:
+        held[word] += 1
+        while own[first][0] <= at - notice.window:
+            held[own[first][1]] -= 1
+            if not held[own[first][1]]:
+                del held[own[first][1]]
+            first += 1
+        most = max(most, len(held))
+    return most
 
 
 def word_frequency(docs: DataFrame, notices: tuple) -> dict[bytes, int]:
@@ -132,8 +154,7 @@ def licensed(docs: DataFrame, notices: tuple = NOTICES, threshold: float = CONTA
                 text = text.as_py() or b""
                 words = words_of(text)
                 places = phrase_places(words)
-                held = [m for line in text.split(b"\n") for m in index.matches(line)] \
-                    if not rare.isdisjoint(words) else []
+                held = list(index.matches(text)) if not rare.isdisjoint(words) else []
                 base = {label for _, label in places}
                 rows.append((
                     len(words), len(places), min(places)[0] if places else None,
