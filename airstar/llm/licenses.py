@@ -26,19 +26,20 @@ PHRASES = {
     "general public license": "gpl",
     "all rights reserved": "reserved",
 }
-# Notices by label; a label may have several.
+# Label, notice, and the words that name the license: without them the rest proves nothing.
+# A label may have several notices.
 NOTICES = (
-    ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("mit", "Released under the MIT License"),
+    ("apache-2.0", "Licensed under the Apache License, Version 2.0", "apache", "2"),
+    ("mit", "Released under the MIT License", "mit"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of "
             "this software and associated documentation files"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, "
             "are permitted provided that the following conditions are met"),
-    ("gpl", "This work is licensed under the GNU General Public License"),
-    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-sa", "Licensed under the Creative Commons Attribution-ShareAlike License"),
-    ("cc0", "To the extent possible under law, the author has waived all copyright"),
+    ("gpl", "This work is licensed under the GNU General Public License", "gnu", "general"),
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License", "mozilla"),
+    ("cc-by-nc", "Licensed under CC BY-NC 4.0", "cc", "nc"),
+    ("cc-by-sa", "Licensed under the Creative Commons Attribution-ShareAlike License", "commons", "sharealike"),
+    ("cc0", "To the extent possible under law, the author has waived all copyright", "waived"),
 )
 CONTAINMENT = 0.8
 SPREAD = 1.5  # words of a window for each word of the notice
@@ -56,22 +57,25 @@ class Notice(NamedTuple):
     words: tuple[bytes, ...]  # distinct, rarest first
     need: int  # shared words that reach the threshold
     window: int  # words in a row that may hold them
+    naming: frozenset[bytes]  # words that the window must hold
 
 
 class NoticeIndex:
     """The notices by the words of their prefixes."""
 
     def __init__(self, notices: tuple, frequency: dict[bytes, int], threshold: float):
-        vocabulary = {w for _, text in notices for w in words_of(text.encode())}
+        vocabulary = {w for _, text, *_ in notices for w in words_of(text.encode())}
         rank = {w: k for k, w in enumerate(sorted(vocabulary, key=lambda w: (frequency.get(w, 0), w)))}
         self.rank = rank
         self.by_prefix: dict[bytes, list[tuple[Notice, int]]] = defaultdict(list)
-        for label, text in notices:
+        for label, text, *naming in notices:
             given = words_of(text.encode())
             words = tuple(sorted(set(given), key=rank.__getitem__))
             need = math.ceil(threshold * len(words) - 1e-9)
+            notice = Notice(label, words, need, math.ceil(SPREAD * len(given)),
+                            frozenset(w.encode() for w in naming))
             for place, word in enumerate(words[:len(words) - need + 1]):
-                self.by_prefix[word].append((Notice(label, words, need, math.ceil(SPREAD * len(given))), place))
+                self.by_prefix[word].append((notice, place))
 
     def matches(self, text: bytes) -> Iterator[tuple[str, float]]:
         """Labels and containments of the notices that the text holds."""
@@ -91,7 +95,7 @@ class NoticeIndex:
 
 
 def most_shared(places: list[tuple[int, bytes]], notice: Notice) -> int:
-    """The most different words of the notice that one window holds."""
+    """The most different words of the notice that one window with its naming words holds."""
     sought, held, most = set(notice.words), Counter(), 0
     own = [(at, word) for at, word in places if word in sought]
     first = 0
@@ -102,13 +106,14 @@ def most_shared(places: list[tuple[int, bytes]], notice: Notice) -> int:
             if not held[own[first][1]]:
                 del held[own[first][1]]
             first += 1
-        most = max(most, len(held))
+        if len(held) > most and notice.naming <= held.keys():
+            most = len(held)
     return most
 
 
 def word_frequency(docs: DataFrame, notices: tuple) -> dict[bytes, int]:
     """In how many documents each word of the notices occurs, over all documents."""
-    vocabulary = frozenset(w for _, text in notices for w in words_of(text.encode()))
+    vocabulary = frozenset(w for _, text, *_ in notices for w in words_of(text.encode()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
