@@ -15,6 +15,8 @@ from airstar.llm.storage import run_folder, staged
 from airstar.llm.tokens import tokenizer_path
 from airstar.sources.tables import read_table
 
+SHINGLE_WORDS = 5  # four would also drop documents that only resemble each other
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a language; fill in the language where the source gave none."""
@@ -25,7 +27,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of every group of near duplicates."""
-    grouped = near_dedup.near_duplicates(docs, run_folder(spark, "near-duplicates"))
+    grouped = near_dedup.near_duplicates(docs, run_folder(spark, "near-duplicates"), shingle=SHINGLE_WORDS)
     return docs.join(grouped.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
