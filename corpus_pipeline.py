@@ -15,13 +15,22 @@ from airstar.llm.storage import run_folder, staged
 from airstar.llm.tokens import tokenizer_path
 from airstar.sources.tables import read_table
 
+# Share of a text's positions that its language must have. Of 2,499 held-out documents in
+# four languages one scored less, a short text that is mostly a key.
+LEAST_SCORE = 0.4
 SHINGLE_WORDS = 5  # four would also drop documents that only resemble each other
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a language; fill in the language where the source gave none."""
-    found = language_id.identify(docs, language_id.fit(docs)).where(
-        F.col("lang_pred") != language_id.UNKNOWN)
+    """Drop texts without a language; fill in the language where the source gave none.
+
+    If no document has a language to learn from, every text with a letter stays.
+    """
+    model = language_id.fit(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs, model).where(
+        (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_SCORE))
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
