@@ -35,9 +35,16 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of every group of near duplicates."""
-    grouped = near_dedup.near_duplicates(docs, run_folder(spark, "near-duplicates"), shingle=SHINGLE_WORDS)
-    return docs.join(grouped.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of every group of near duplicates, whatever their ids are.
+
+    Ids may be null or repeated, so the rows get numbers, stored to be the same in every step.
+    """
+    folder = run_folder(spark, "near-duplicates")
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), f"{folder}/rows")
+    grouped = near_dedup.near_duplicates(
+        rows.select(F.col("_row").alias("doc_id"), "text"), folder, shingle=SHINGLE_WORDS)
+    copies = grouped.where("not kept").select(F.col("doc_id").alias("_row"))
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
