@@ -120,8 +120,10 @@ def redact(docs: DataFrame, mark: str = "[secret]", scope: int = SCOPE) -> DataF
     clean = F.aggregate(spans, begin, cut, lambda done: F.concat(
         done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
     has_any = F.size("strong_spans") + F.size("linked_spans") > 0
-    return (scan(docs, scope).withColumn("text", F.when(has_any, clean).otherwise(F.col("text")))
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    # Columns get other names meanwhile, so that those of the scan replace none.
+    names = [c if c == "text" else f"_{k}" for k, c in enumerate(docs.columns)]
+    return (scan(docs.toDF(*names), scope).withColumn("text", F.when(has_any, clean).otherwise(F.col("text")))
+            .select(names).toDF(*docs.columns))
 
 
 def _listed(spans: Column) -> Column:

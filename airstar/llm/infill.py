@@ -154,14 +154,17 @@ def _batch(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.
 
 def restore(outputs: DataFrame) -> DataFrame:
     """Replace ``form`` and ``output`` by the original ``text``; other columns stay."""
+    kept = [c for c in outputs.columns if c not in ("form", "output", "text")]
 
-    @F.pandas_udf("string")
-    def original(output, form):
-        return output.combine(form, lambda o, f: b"".join(
-            p.bytes() for p in restored(o.encode(), f)).decode())
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = zip(batch.column("output").cast(pa.binary()), batch.column("form"))
+            texts = [b"".join(p.bytes() for p in restored(o.as_py(), f.as_py())) for o, f in held]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(texts, pa.binary()).cast(pa.string())],
+                                             [*kept, "text"])
 
-    kept = [c for c in outputs.columns if c not in ("form", "output", "text")]
-    return outputs.select(*[F.col(f"`{c}`") for c in kept], original("output", "form").alias("text"))
+    rest = outputs.select(*[F.col(f"`{c}`") for c in kept])
+    return outputs.mapInArrow(run, rest.withColumn("text", F.lit("")).schema)
 
 
 def rearranged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,10 +8,8 @@ their next rank only while a slot is still empty; for most texts one or two rank
 Documents that agree in a band of slots are candidates. A bucket of many near copies is
 not compared pair by pair: its most central member is compared with the others, and links
 are joined to components. Where members of a bucket stay apart, two of them can still be
-similar. They then share a shingle that the centre lacks, so the bucket is divided by such
-shingles. Of the new buckets, small ones are compared pair by pair and large ones get a
-centre again, until none holds members that are apart. ``divided`` names the one
-exception, which it finds by sizes.
+similar. What they share beyond the centre then decides who else is compared with whom,
+see ``divided``; most members are ruled out by numbers alone.
 """
 
 from __future__ import annotations
@@ -32,7 +30,9 @@ SHINGLE_WORDS = 4
 SIMILAR_PERCENT = 80
 # With 5 slots a band, 25 bands miss one pair in 20,000 at a similarity of 0.8.
 BANDS, ROWS = 25, 5
-SMALL = 50  # members of a divided bucket that are compared pair by pair, not over a centre
+SMALL = 50  # members outside a bucket's main component that are compared with all others there
+PASSES = 2  # over the shingles shared beyond a centre; each rules out more members
+PAIRS_AT_ONCE = 500
 SLOTS = 127  # a prime, so that any step visits every slot
 _BOUNDS = np.array([-(-(k << 64) // SLOTS) for k in range(SLOTS)], np.uint64)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -112,36 +112,31 @@ def sketches(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
         run, "doc_id long, n_shingles long, digest string, bands array<long>")
 
 
+def overlap(x: np.ndarray, y: np.ndarray, percent: int) -> tuple[int, int, int, bool, np.ndarray]:
+    """Both sizes, what two sorted sets share, if that makes them similar, and what ``y`` lacks."""
+    extra = np.setdiff1d(x, y, assume_unique=True)
+    both = len(x) - len(extra)
+    return len(x), len(y), both, 100 * both >= percent * (len(x) + len(y) - both), extra.view(np.int64)
+
+
 def compared(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Compare the full sets of shingles of the pairs ``node, centre``.
 
     Adds the sizes of both sets and of what they share, whether they are ``similar``, and
-    hashes of shingles that the centre lacks. Of these, a text similar to ``node`` must hold
-    ``need`` or more, so two such texts also meet in the first ones if the last
-    ``need - 1`` are left out on either side.
+    hashes of the shingles that the centre lacks.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        @functools.lru_cache(256)
-        def shingles(text: str) -> frozenset:
-            words = words_of(text)
-            runs = zip(*[words[k:] for k in range(shingle)])
-            return frozenset(runs if len(words) >= shingle else [tuple(words)])
-
+        hashes = functools.lru_cache(16)(lambda text: shingle_hashes(words_of(text), shingle))
+        types = [pa.int64()] * 3 + [pa.bool_(), pa.list_(pa.int64())]
         for batch in batches:
-            rows = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = shingles(x.as_py()), shingles(y.as_py())
-                both = len(x & y)
-                need = max(1, -(-percent * len(x) // 100) - both)
-                extra = sorted(xxhash.xxh3_64_intdigest(b" ".join(run)) >> 1 for run in x - y)
-                rows.append((len(x), len(y), both, 100 * both >= percent * (len(x) + len(y) - both),
-                             extra[:max(0, len(extra) - need + 1)]))
-            columns = list(zip(*rows)) or [()] * 5
-            types = [pa.int64()] * 3 + [pa.bool_(), pa.list_(pa.int64())]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), *map(pa.array, columns, types)],
-                ["node", "centre", "n", "n_centre", "both", "similar", "extra"])
+            for start in range(0, batch.num_rows, PAIRS_AT_ONCE):
+                part = batch.slice(start, PAIRS_AT_ONCE)
+                rows = [overlap(hashes(x.as_py()), hashes(y.as_py()), percent)
+                        for x, y in zip(part.column(2), part.column(3))]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), part.column(1), *map(pa.array, zip(*rows), types)],
+                    ["node", "centre", "n", "n_centre", "both", "similar", "extra"])
 
     used = pairs.select(F.explode(F.array("node", "centre")).alias("id")).distinct()
     texts = docs.selectExpr("cast(doc_id as long) id", "text").where("text is not null").join(
@@ -196,35 +191,62 @@ def centred(members: DataFrame, weights: DataFrame) -> DataFrame:
     return members.join(centres, "bucket").where("node != centre").select("node", "centre").distinct()
 
 
-def divided(placed: DataFrame, percent: int) -> DataFrame:
-    """Smaller buckets, without the centres, for members that are still apart.
+def countable(members: DataFrame) -> DataFrame:
+    """Buckets by ``centre, run`` with members that are apart: their number, main component
+    and smallest set, and how many members are outside the main component."""
+    parts = members.groupBy("centre", "run", "component").agg(
+        F.count(F.lit(1)).alias("part"), F.min("n").alias("least"))
+    return (parts.groupBy("centre", "run")
+            .agg(F.sum("part").alias("size"), F.max("part").alias("most"), F.min("least").alias("least"),
+                 F.max(F.struct("part", "component"))["component"].alias("main"))
+            .select("centre", "run", "size", "least", "main", (F.col("size") - F.col("most")).alias("outside"))
+            .where("outside > 0"))
+
+
+def divided(placed: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Smaller buckets for the members that their centre leaves apart.
+
+    Two similar texts share a fixed part of their sizes. Of that, the centre can hold no
+    more than it shares with either of them; the rest are shingles that the centre lacks.
+    So a text stays in play only while enough of these are shared with others, which rules
+    out nearly all copies with changes of their own. Those that stay meet in the shingles
+    that fewest have: as many as they must share, less one, can be left out.
 
-    Let ``o`` not be similar to the centre and ``m`` be similar to ``o``. If all that they
-    share is in the centre, they share no more than ``o`` and the centre do, so ``m`` must
-    be smaller than the centre. Otherwise they share a shingle that the centre lacks. The
-    first case is rare and nearly ruled out by the sizes of the sets; each pair that they
-    leave is a bucket of its own.
+    Where the centre's share suffices, neither text needs to have anything else. That takes
+    a text smaller than the centre, and each such pair is a bucket of its own.
     """
-    apart = placed.groupBy("centre").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = placed.join(apart.where("low < high").select("centre"), "centre", "left_semi")
-    members = placed.select("centre", "node", "component", F.explode("extra").alias("run")).select(
-        F.xxhash64("centre", "run").alias("bucket"), "node", "component")
-    # Neighbouring shingles often have the same members; one bucket does for them.
-    content = F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("content")
-    kept = (members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), content,
-                                          F.min("component").alias("low"), F.max("component").alias("high"))
-            .where("low < high").groupBy("size", "content").agg(F.min("bucket").alias("bucket")))
-    by_shingle = members.join(kept, "bucket").select("bucket", "node", "component", "size")
-
-    inside = placed.where(F.col("both") * 100 >= F.col("n") * percent)
-    o, m = inside.where("not similar").alias("o"), inside.where("n < n_centre").alias("m")
-    by_size = o.join(m, (F.col("o.centre") == F.col("m.centre"))
-                     & (F.col("o.component") != F.col("m.component"))
-                     & (F.least("o.both", "m.both") * (100 + percent)
-                        >= (F.col("o.n") + F.col("m.n")) * percent))
+    apart = placed.groupBy("centre").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                         F.min("n").alias("least")).where("low < high")
+    placed = placed.join(apart.select("centre", "least"), "centre")
+    whole = F.lit(100 + percent)
+    members = placed.select("centre", "node", "component", "n", "both", F.explode("extra").alias("run"))
+    for turn in range(PASSES):
+        shared = members.join(countable(members), ["centre", "run"])
+        smallest = F.greatest(F.min("least"), F.max("both"))
+        need = F.ceil(percent * (F.max("n") + smallest) / whole) - F.max("both")
+        enough = (shared.groupBy("centre", "node").agg(F.count(F.lit(1)).alias("runs"), need.alias("need"))
+                  .where("runs >= need"))
+        counted = staged(shared.join(enough, ["centre", "node"]), f"{folder}/{turn}")
+        members = counted.select("centre", "node", "component", "n", "both", "run")
+    rarest = F.array_sort(F.collect_list(F.struct("size", "run")))
+    kept = F.slice("runs", 1, F.size("runs") - F.greatest(F.col("need"), F.lit(1)).cast("int") + 1)
+    members = (counted.groupBy("centre", "node", "component", "n").agg(rarest.alias("runs"), F.max("need").alias("need"))
+               .select("centre", "node", "component", "n", F.explode(kept["run"]).alias("run")))
+    by_shingle = members.join(countable(members), ["centre", "run"]).select(
+        F.xxhash64("centre", "run").alias("bucket"), "node", "component", "main", "outside")
+
+    # The largest set that can be similar to a text over what the centre holds of it.
+    reach = F.floor(F.col("both") * whole / percent) - F.col("n")
+    o = placed.where(~F.col("similar") & (reach >= F.col("least"))).withColumn("reach", reach)
+    reached = o.groupBy("centre").agg(F.max("reach").alias("reached"))
+    m = placed.join(reached, "centre").where("n < n_centre and n <= reached")
+    by_size = o.alias("o").join(m.alias("m"), (F.col("o.centre") == F.col("m.centre"))
+                                & (F.col("o.component") != F.col("m.component"))
+                                & (F.least("o.both", "m.both") * whole >= (F.col("o.n") + F.col("m.n")) * percent))
     side = [F.struct(f"{x}.node", f"{x}.component") for x in "om"]
-    pairs = by_size.select(F.xxhash64("o.node", "m.node").alias("bucket"), F.explode(F.array(*side)).alias("x"))
-    return by_shingle.unionAll(pairs.select("bucket", "x.node", "x.component", F.lit(2).alias("size")))
+    pairs = by_size.select(F.xxhash64("o.node", "m.node").alias("bucket"), F.col("m.component").alias("main"),
+                           F.explode(F.array(*side)).alias("x"))
+    return by_shingle.unionAll(pairs.select("bucket", "x.node", "x.component", "main", F.lit(1).alias("outside")))
 
 
 def near_duplicates(docs: DataFrame, folder: str, shingle: int = SHINGLE_WORDS,
@@ -257,13 +279,13 @@ def near_duplicates(docs: DataFrame, folder: str, shingle: int = SHINGLE_WORDS,
         placed = found.join(stars, ["node", "centre"], "left_semi").join(
             groups.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
         turn += 1
-        smaller = staged(divided(placed, percent), f"{folder}/members-{turn}")
-        # The limit rises, so members that no centre settles don't take a round each.
-        limit = SMALL * 10 ** (turn - 1)
-        stars = staged(centred(smaller.where(F.col("size") > limit), weights), f"{folder}/stars-{turn}")
-        small = smaller.where(F.col("size") <= limit)
-        direct = small.alias("a").join(small.alias("b"), (F.col("a.bucket") == F.col("b.bucket"))
-                                       & (F.col("a.component") < F.col("b.component")))
+        smaller = staged(divided(placed, percent, f"{folder}/divided-{turn}"), f"{folder}/members-{turn}")
+        stars = staged(centred(smaller.where(F.col("outside") > SMALL), weights), f"{folder}/stars-{turn}")
+        small = smaller.where(F.col("outside") <= SMALL)
+        outside = small.where("component != main")
+        # Two members outside the main component meet once, in the order of their components.
+        direct = outside.alias("a").join(small.alias("b"), (F.col("a.bucket") == F.col("b.bucket")) & (
+            (F.col("b.component") == F.col("b.main")) | (F.col("a.component") < F.col("b.component"))))
         pairs = staged(direct.select("a.node", F.col("b.node").alias("centre")).unionAll(stars).distinct(),
                        f"{folder}/pairs-{turn}")
 
