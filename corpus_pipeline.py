@@ -20,6 +20,8 @@ from airstar.sources.tables import read_table
 LEAST_SCORE = 0.4
 SHINGLE_WORDS = 5  # four would also drop documents that only resemble each other
 
+ROW = "_row"  # number of a row within a stage
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a language; fill in the language where the source gave none.
@@ -29,29 +31,35 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = language_id.fit(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.identify(docs, model).where(
+    # The operator's own columns must not replace any of the documents'.
+    names = [f"_held_{c}" if c in ("lang_pred", "score") else c for c in docs.columns]
+    found = language_id.identify(docs.toDF(*names), model).where(
         (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_SCORE))
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(names).toDF(*docs.columns)
 
 
-def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of every group of near duplicates, whatever their ids are.
+def numbered(docs: DataFrame, folder: str) -> DataFrame:
+    """Number the rows, as ids may be null or repeated; stored, so every step sees the same numbers."""
+    return staged(docs.withColumn(ROW, F.monotonically_increasing_id()), f"{folder}/rows")
 
-    Ids may be null or repeated, so the rows get numbers, stored to be the same in every step.
-    """
+
+def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one row of every group of near duplicates, whatever their ids are."""
     folder = run_folder(spark, "near-duplicates")
-    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), f"{folder}/rows")
+    rows = numbered(docs, folder)
     grouped = near_dedup.near_duplicates(
-        rows.select(F.col("_row").alias("doc_id"), "text"), folder, shingle=SHINGLE_WORDS)
-    copies = grouped.where("not kept").select(F.col("doc_id").alias("_row"))
-    return rows.join(copies, "_row", "left_anti").select(docs.columns)
+        rows.select(F.col(ROW).alias("doc_id"), "text"), folder, shingle=SHINGLE_WORDS)
+    copies = grouped.where("not kept").select(F.col("doc_id").alias(ROW))
+    return rows.join(copies, ROW, "left_anti").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain an item of the benchmark."""
+    """Drop the rows whose text contains an item of the benchmark, whatever their ids are."""
+    folder = run_folder(spark, "benchmark-leaks")
+    rows = numbered(docs, folder)
     leaks = decontamination.contained_items(
-        docs, read_table(spark, sf_dir, "benchmark"), run_folder(spark, "benchmark-leaks"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+        rows.select(F.col(ROW).alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"), folder)
+    return rows.join(leaks.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
