@@ -21,6 +21,7 @@ from airstar.sources.tables import read_table
 
 SEGMENT = 64  # bytes that a state runs over
 UNITS = 8
+TEXTS_AT_ONCE = 500
 LANES = 2048  # segments read side by side
 SAMPLE_ROWS = 8000  # labelled texts to learn from, one excerpt each
 EXCERPT = 120
@@ -199,7 +200,8 @@ def identify(docs: DataFrame, model: Model | None) -> DataFrame:
     plain = [f"_c{k}" for k in range(len(names))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        parts = (b.slice(k, TEXTS_AT_ONCE) for b in batches for k in range(0, b.num_rows, TEXTS_AT_ONCE))
+        for batch in parts:
             texts = [t.encode() if t else b"" for t in batch.column(len(names)).to_pylist()]
             langs, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
             if model and any(texts):

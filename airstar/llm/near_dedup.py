@@ -33,6 +33,7 @@ BANDS, ROWS = 25, 5
 SMALL = 50  # members outside a bucket's main component that are compared with all others there
 PASSES = 2  # over the shingles shared beyond a centre; each rules out more members
 PAIRS_AT_ONCE = 500
+FEW_IDS = 2_000_000  # 16 MB
 SLOTS = 127  # a prime, so that any step visits every slot
 _BOUNDS = np.array([-(-(k << 64) // SLOTS) for k in range(SLOTS)], np.uint64)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -119,7 +120,15 @@ def overlap(x: np.ndarray, y: np.ndarray, percent: int) -> tuple[int, int, int,
     return len(x), len(y), both, 100 * both >= percent * (len(x) + len(y) - both), extra.view(np.int64)
 
 
-def compared(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+def texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``id, text`` of the documents in ``nodes``; a short list of ids goes to the texts, not they to it."""
+    if nodes.count() <= FEW_IDS:
+        nodes = F.broadcast(nodes)
+    return (docs.selectExpr("cast(doc_id as long) id", "text").where("text is not null")
+            .join(nodes.toDF("id"), "id", "left_semi"))
+
+
+def compared(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Compare the full sets of shingles of the pairs ``node, centre``.
 
     Adds the sizes of both sets and of what they share, whether they are ``similar``, and
@@ -138,9 +147,6 @@ def compared(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> D
                     [part.column(0), part.column(1), *map(pa.array, zip(*rows), types)],
                     ["node", "centre", "n", "n_centre", "both", "similar", "extra"])
 
-    used = pairs.select(F.explode(F.array("node", "centre")).alias("id")).distinct()
-    texts = docs.selectExpr("cast(doc_id as long) id", "text").where("text is not null").join(
-        used, "id", "left_semi")
     with_texts = (pairs.join(texts.toDF("node", "text"), "node")
                   .join(texts.toDF("centre", "text_centre"), "centre")
                   .select("node", "centre", "text", "text_centre"))
@@ -268,10 +274,11 @@ def near_duplicates(docs: DataFrame, folder: str, shingle: int = SHINGLE_WORDS,
     members = staged(banded.join(shared, "bucket"), f"{folder}/members")
     # A copy with few changes shares many large buckets, so the sum finds the centre.
     weights = staged(members.groupBy("node").agg(F.sum("size").alias("weight")), f"{folder}/weights")
+    texts = staged(texts_of(docs, weights.select("node")), f"{folder}/texts")
     pairs = stars = staged(centred(members, weights), f"{folder}/pairs-0")
     groups, turn = None, 0
     while groups is None or not pairs.isEmpty():
-        found = staged(compared(pairs, docs, shingle, percent), f"{folder}/compared-{turn}")
+        found = staged(compared(pairs, texts, shingle, percent), f"{folder}/compared-{turn}")
         links = found.where("similar").select(F.col("node").alias("a"), F.col("centre").alias("b"))
         if groups is not None:
             links = links.unionAll(groups.toDF("a", "b"))
