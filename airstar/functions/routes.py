@@ -27,3 +27,19 @@ def route_hover(base: str | Column, stopover: str | Column, passengers: str | Co
 def endpoint_array(a: str | Column, b: str | Column) -> Column:
     """Two-element list of the endpoints' values, base first."""
     return F.array(_as_col(a), _as_col(b))
+
+
+EARTH_RADIUS_KM = 6371.0
+
+
+def great_circle_km(lat: Column | str, lon: Column | str, other_lat: Column | str, other_lon: Column | str) -> Column:
+    """Distance over a sphere between two points in degrees, by the haversine formula.
+
+    It is the same in both directions, also across the date line, and stays exact for
+    short distances. Rounding can lift the haversine of opposite points above 1.
+    """
+    north, south = F.radians(lat), F.radians(other_lat)
+    half_lat = F.sin((north - south) / 2)
+    half_lon = F.sin((F.radians(lon) - F.radians(other_lon)) / 2)
+    haversine = half_lat * half_lat + F.cos(north) * F.cos(south) * half_lon * half_lon
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))

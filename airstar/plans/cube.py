@@ -217,7 +217,7 @@ def airport_month_slice_export(spark: SparkSession, tables_dir: str,
     rows = month_slice(read_table(spark, tables_dir, "airport_cube"), period_label, base_code)
     folder = f"{job_dir(spark, tables_dir, 'airport_month_slice')}/csv"
     write_csv(rows, folder, single_file=True)
-    return scan_cube_csv(spark, folder)
+    return scan_cube_csv(spark, folder, empty_is_null=False)
 
 
 _AIRPORT_COLUMNS = ["AEROPUERTO_BASE_es", "AEROPUERTO_BASE_en", "AEROPUERTO_BASE_CODE",

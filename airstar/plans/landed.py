@@ -14,6 +14,8 @@ JVM regular expressions (see ``airstar.functions.csvline``); no Python runs per
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,22 +49,22 @@ FIELD_COUNT, BAD_VALUE, NO_HEADER = "field_count", "bad_value", "no_header"
 _INTEGER_OR_EMPTY = r"^(-?[0-9]+)?\z"
 
 
-def header_layout(header: Column) -> list[Column]:
+def header_layout(header: Column, text_columns: Sequence[str] = TEXT_COLUMNS) -> list[Column]:
     """What a header line says: ``bom``, the field count ``columns`` and ``positions``.
 
-    ``positions`` holds the 1-based position of every bound column among the
-    header's fields, 0 where the header lacks it. All three are null without a header.
+    ``positions`` holds the 1-based position of every text column, and of the value,
+    among the header's fields, 0 where the header lacks it. All three are null without a header.
     """
     names = F.transform(csv_fields(without_bom(header)), lambda n: F.regexp_replace(n, "#", "_"))
     return [header.startswith(BYTE_ORDER_MARK).alias("bom"),
             F.when(header.isNotNull(), F.size(names)).alias("columns"),
             F.when(header.isNotNull(), F.array(*[F.array_position(names, c).cast("int")
-                                                 for c in BOUND_COLUMNS])).alias("positions")]
+                                                 for c in (*text_columns, V.VALUE)])).alias("positions")]
 
 
-def headers(lines: DataFrame) -> DataFrame:
+def headers(lines: DataFrame, text_columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
     """One row per file with the layout of its header line (``line_no`` 0)."""
-    return lines.filter(F.col("line_no") == 0).select("file_id", *header_layout(F.col("line")))
+    return lines.filter(F.col("line_no") == 0).select("file_id", *header_layout(F.col("line"), text_columns))
 
 
 def _bound(fields: Column, positions: Column, i: int) -> Column:
@@ -70,7 +72,7 @@ def _bound(fields: Column, positions: Column, i: int) -> Column:
     return F.when(pos > 0, F.try_element_at(fields, pos))
 
 
-def bind_fields(rows: DataFrame) -> DataFrame:
+def bind_fields(rows: DataFrame, text_columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
     """Classify lines that carry their file's header layout, binding fields by name.
 
     ``rows`` holds the line columns, ``line`` and the ``header_layout`` columns.
@@ -81,7 +83,7 @@ def bind_fields(rows: DataFrame) -> DataFrame:
     """
     data = rows.select(*LINE_COLUMNS, "line", "bom", "columns", "positions",
                        csv_fields("line").alias("_fields"))
-    raw = {c: _bound(F.col("_fields"), F.col("positions"), i) for i, c in enumerate(BOUND_COLUMNS)}
+    raw = {c: _bound(F.col("_fields"), F.col("positions"), i) for i, c in enumerate((*text_columns, V.VALUE))}
     value = F.coalesce(raw[V.VALUE], F.lit(""))
     outcome = (F.when(F.col("line_no") == 0, F.lit(HEADER))
                .when(F.col("line") == "", F.lit(BLANK))
@@ -92,13 +94,13 @@ def bind_fields(rows: DataFrame) -> DataFrame:
                .otherwise(F.lit(PARSED)))
     return data.select(
         *LINE_COLUMNS, "line", "bom", "columns", outcome.alias("outcome"),
-        *[raw[c].alias(c) for c in TEXT_COLUMNS],
+        *[raw[c].alias(c) for c in text_columns],
         raw[V.VALUE].try_cast("bigint").alias(V.VALUE))
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, text_columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
     """Every landed line with its outcome and, for data lines, its bound fields."""
-    return bind_fields(lines.join(headers(lines), "file_id", "left"))
+    return bind_fields(lines.join(headers(lines, text_columns), "file_id", "left"), text_columns)
 
 
 def parsed_observations(lines: DataFrame) -> DataFrame:

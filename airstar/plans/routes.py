@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from airstar.functions.codes import is_airport_level
 from airstar.functions.periods import code_month, code_year, is_monthly_code, month_start
-from airstar.functions.routes import endpoint_array, route_hover, route_name
+from airstar.functions.routes import endpoint_array, great_circle_km, route_hover, route_name
 from airstar.operators.aggregates import change_on_year_before
 from airstar.plans import dimensions as D
 from airstar.plans import facts as FA
@@ -106,6 +106,20 @@ def route_geojson(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geojson_features(route_segments_of(_route_table_of(spark, tables_dir)))
 
 
+def kilometres_flown(routes: DataFrame) -> DataFrame:
+    """Passengers, passenger-kilometres and mean distance per base airport and year of a route table."""
+    distance = great_circle_km("BaseLat", "BaseLon", "LayoverLat", "LayoverLon")
+    flown = routes.groupBy("Base", F.year("Date").alias("year")).agg(
+        F.sum("Passengers").alias("passengers"), F.sum(F.col("Passengers") * distance).alias("passenger_km"))
+    mean = F.when(F.col("passengers") != 0, F.col("passenger_km") / F.col("passengers"))
+    return flown.withColumn("mean_km", mean)
+
+
+def passenger_kilometres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far do each base airport's passengers fly in a year?"""
+    return kilometres_flown(_route_table_of(spark, tables_dir))
+
+
 def activity_spans(cube: DataFrame) -> DataFrame:
     """Per route: first and last month with passengers, active months and total passengers."""
     months = route_months(cube).filter(F.col("value") > 0).withColumn("month", month_start(V.PERIOD))

@@ -134,7 +134,7 @@ def _paths(spark: SparkSession, tables_dir: str) -> dict[str, str]:
     root = job_dir(spark, tables_dir, "landed_stream")
     return {name: f"{root}/{name}" for name in
             ("ingest", "ingest_checkpoint", "snapshot", "snapshot_checkpoint",
-             "totals", "totals_checkpoint")}
+             "totals", "totals_checkpoint", "quarantine")}
 
 
 def landing_source(tables_dir: str) -> str:
@@ -215,6 +215,36 @@ def landed_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.filter(F.col("outcome") == L.PARSED).select(*L.OBSERVATION_COLUMNS)
 
 
+def held_lines(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The data lines that the ingest still holds, as their file's header never came.
+
+    They are read from the state store of the last batch; nothing is taken out of it, so a
+    header that arrives later still releases them.
+    """
+    state = spark.read.format("statestore").option("path", checkpoint).option("stateVarName", "pending").load()
+    return state.select(F.col("key.file_id").alias("file_id"), "list_element.line_no", "list_element.line")
+
+
+def landed_stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines that the streaming ingest could not parse, each once, with the reason.
+
+    Lines without a header are those that are still held after the run. The result is
+    stored beside the parsed rows.
+    """
+    p = _paths(spark, tables_dir)
+    run_ingest(spark, landing_source(tables_dir), p["ingest"], p["ingest_checkpoint"])
+    return store_quarantine(spark, p["ingest"], p["ingest_checkpoint"], p["quarantine"])
+
+
+def store_quarantine(spark: SparkSession, ingest_dir: str, checkpoint: str, out_dir: str) -> DataFrame:
+    """Write all unparsable lines of an ingest as it stands to ``out_dir``, replacing the last list."""
+    unparsed = spark.read.parquet(ingest_dir).filter(F.col("outcome") != L.PARSED).select(
+        "file_id", "line_no", F.col("outcome").alias("reason"), "line")
+    held = held_lines(spark, checkpoint).select("file_id", "line_no", F.lit(L.NO_HEADER).alias("reason"), "line")
+    unparsed.unionByName(held).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def landed_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current value of every landed observation, kept up to date by the stream."""
     p = _paths(spark, tables_dir)

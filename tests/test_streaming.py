@@ -15,7 +15,8 @@ from tests.test_landed import LINES
     (S.landed_stream_ingest, S.LANDED_STREAM_INGEST_SQL),
     (S.landed_stream_upsert, S.LANDED_STREAM_UPSERT_SQL),
     (S.landed_stream_period_totals, S.LANDED_STREAM_PERIOD_TOTALS_SQL),
-], ids=["ingest", "upsert", "period_totals"])
+    (S.landed_stream_quarantine, L.LANDED_QUARANTINE_REPORT_SQL),
+], ids=["ingest", "upsert", "period_totals", "quarantine"])
 def test_final_result_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
     # A second run finds nothing new and leaves the result as it was.
@@ -57,7 +58,7 @@ def test_any_order_with_restart_equals_batch(spark, scratch_dir, landing):
     lines, folder = landing
     batches = shuffled_batches(lines, 4, seed=11)
     paths = {k: os.path.join(scratch_dir, k) for k in
-             ("ingest", "ingest_ck", "snap", "snap_ck", "tot", "tot_ck")}
+             ("ingest", "ingest_ck", "snap", "snap_ck", "tot", "tot_ck", "quarantine")}
 
     def run():
         S.run_ingest(spark, folder, paths["ingest"], paths["ingest_ck"], buckets=3,
@@ -70,6 +71,7 @@ def test_any_order_with_restart_equals_batch(spark, scratch_dir, landing):
         land(b, folder, f"part-{i}.parquet")
     run()
     assert spark.read.parquet(paths["ingest"]).count() == 0
+    first_list = S.store_quarantine(spark, paths["ingest"], paths["ingest_ck"], paths["quarantine"]).count()
     for i, b in enumerate(batches[2:], start=2):
         land(b, folder, f"part-{i}.parquet")
     run()
@@ -83,9 +85,15 @@ def test_any_order_with_restart_equals_batch(spark, scratch_dir, landing):
     assert rows_of_spark(got) == rows_of_spark(expected)
     quarantined = stored.filter(stored.outcome != L.PARSED).select(
         "file_id", "line_no", stored.outcome.alias("reason"), "line")
-    # A line whose header never lands stays held, so it is missing from the stream's quarantine.
-    assert rows_of_spark(quarantined) == rows_of_spark(
-        L.quarantined_lines(batch_lines).filter("reason != 'no_header'"))
+    # A line whose header never lands stays held, and is listed from there.
+    everything = L.quarantined_lines(batch_lines)
+    assert everything.filter("reason = 'no_header'").count() > 0
+    assert rows_of_spark(quarantined) == rows_of_spark(everything.filter("reason != 'no_header'"))
+    assert first_list == batch_lines.filter("line_no != 0 and line != ''").count() - len(
+        [r for b in batches[2:] for r in b if r[3] != 0 and r[4] != ""])
+    for _ in range(2):
+        listed = S.store_quarantine(spark, paths["ingest"], paths["ingest_ck"], paths["quarantine"])
+        assert rows_of_spark(listed) == rows_of_spark(everything)
     current = L.latest_values(expected)
     assert rows_of_spark(spark.read.parquet(paths["snap"])) == rows_of_spark(current)
     assert rows_of_spark(spark.read.parquet(paths["tot"])) == rows_of_spark(S.period_totals(current))
