@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airstar.functions.codes import code_to_ident, country_of_code, ends_with, is_airport_level, is_country
@@ -220,32 +220,57 @@ def airport_overrides_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assign_airport_ids(rows)
 
 
+def pieces(name: str) -> Column:
+    """The distinct pairs of neighbouring characters of a name, its two ends included."""
+    marked = F.concat(F.lit("\x01"), F.col(name), F.lit("\x01"))
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(name) + 1), lambda i: F.substring(marked, i, 2)))
+
+
+def indexed(names: DataFrame, name: str, frequency: DataFrame, threshold: float) -> DataFrame:
+    """One row for each piece under which a name must be looked up, its rarest ones.
+
+    An edit breaks at most two pieces, and an added character only one. Two names of
+    similarity ``threshold`` thus differ in at most ``2 * (1 - threshold)`` pieces for each
+    character of either, so both have one of their rarest pieces, that many and one more,
+    in common. Pieces that most names share, as those of "Airport", are hardly looked up.
+    """
+    number = F.floor(F.lit(2 * (1 - threshold)) * F.length(name) + 1e-9).cast("int") + 1
+    keyed = names.withColumn("_key", F.struct(*names.columns))
+    counted = keyed.select("_key", number.alias("_number"), F.explode(pieces(name)).alias("_piece")).join(
+        frequency, "_piece", "left").fillna(0, ["_names"])
+    rarest = F.slice(F.array_sort(F.collect_list(F.struct("_names", "_piece"))), 1, F.first("_number"))
+    return (counted.groupBy("_key").agg(rarest.alias("_rarest"))
+            .select("_key.*", F.explode("_rarest._piece").alias("_piece")))
+
+
+def name_candidates(members: DataFrame, gazetteer: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of a member's ``label`` and a gazetteer ``name`` of its country that may be similar."""
+    if not 0.5 <= threshold <= 1:
+        raise ValueError("below a threshold of 0.5, similar names may have no piece in common")
+    members = members.where("label != ''").select("label", "code", country_of_code("code").alias("_country")).distinct()
+    names = gazetteer.where("name != ''").select(F.col("iso_country").alias("_country"), "ident", "id", "name").join(
+        members.select("_country").distinct(), "_country", "left_semi")
+    frequency = names.select(F.explode(pieces("name")).alias("_piece")).groupBy("_piece").agg(F.count(F.lit(1)).alias("_names"))
+    pairs = indexed(members, "label", frequency, threshold).join(
+        indexed(names, "name", frequency, threshold), ["_country", "_piece"])
+    return pairs.select("label", "code", "ident", "id", "name").distinct()
+
+
 def fuzzy_match_airports(members: DataFrame, gazetteer: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Best gazetteer name in the same country for each member, when similar enough.
 
-    score = 1 - levenshtein(label, name) / max(length): a score of at least t needs
-    |len(a) - len(b)| <= (1 - t) * max(len), so candidates are joined on (country,
-    length) within that window (widened by one to absorb rounding) instead of pairing
-    a member with every airport of its country. The exact score is checked after.
+    The score is 1 - levenshtein / length of the longer name. Only names that share a
+    rare piece are compared, so the work grows with the names that resemble each other,
+    not with the size of a country.
     """
-    t = float(threshold)
-    m = (members.filter(F.col("label").isNotNull())
-         .withColumn("_country", country_of_code("code"))
-         .withColumn("_len", F.length("label")))
-    m = m.withColumn("_cand_len", F.explode(F.sequence(
-        F.greatest(F.floor(F.col("_len") * t) - 1, F.lit(0)).cast("int"),
-        (F.ceil(F.col("_len") / t) + 1).cast("int"))))
-    g = gazetteer.select(F.col("iso_country").alias("_country"), "ident", "id", "name",
-                         F.length("name").alias("_cand_len"))
-    pairs = m.select("label", "code", "_country", "_cand_len", "_len").join(g, ["_country", "_cand_len"], "inner")
-    longest = F.greatest(F.col("_len"), F.col("_cand_len"))
+    longest = F.greatest(F.length("label"), F.length("name"))
     # With a limit the distance of unlike names, -1, is found after a few characters.
-    limit = F.ceil(longest * (1 - t)).cast("int")
-    scored = (pairs.filter(longest > 0)
+    limit = F.ceil(longest * (1 - threshold)).cast("int")
+    scored = (name_candidates(members, gazetteer, threshold)
               .withColumn("_distance", F.call_function("levenshtein", F.col("label"), F.col("name"), limit))
               .filter(F.col("_distance") >= 0)
               .withColumn("score", F.lit(1.0) - F.col("_distance") / longest)
-              .filter(F.col("score") >= F.lit(t)))
+              .filter(F.col("score") >= F.lit(float(threshold))))
     best = Window.partitionBy("code", "label").orderBy(F.col("score").desc(), F.col("ident").asc(), F.col("id").asc())
     return (scored.withColumn("_rank", F.row_number().over(best)).filter(F.col("_rank") == 1)
             .select(F.col("code").alias("AirportCode"), F.col("label").alias("AirportName"),

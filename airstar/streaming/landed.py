@@ -20,12 +20,12 @@ Three streaming queries, each with its own checkpoint, layered on stored tables:
     reads the ingest output as a stream and keeps, in a streaming aggregation, the
     latest row of every observation key (the largest fetched_at, file_id, line_no).
     ``max`` is order-independent, so a late fetch never overwrites a newer one and a
-    replayed batch changes nothing. Each trigger rewrites the stored current table
-    from the aggregation state.
+    replayed batch changes nothing. The current table is stored in buckets of keys. A
+    trigger hands on only the keys that changed, and rewrites only their buckets.
 
 ``totals``
-    keeps the same latest values for commercial passenger rows only and rewrites the
-    per (dataset, base airport, period) totals from them, so a revised value
+    does the same for commercial passenger rows, in buckets by dataset, base airport and
+    period. The totals of a rewritten bucket follow from its values, so a revised value
     replaces the older one instead of adding to it.
 
 Each job function runs its query until everything available is processed
@@ -35,7 +35,7 @@ the checkpoint makes it pick up only what is new.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +45,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from airstar.plans import landed as L
 from airstar.plans import vocabulary as V
 from airstar.session import job_dir
+from airstar.sources.store import is_complete, replace_partitions, stored_table
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 LANDED_SCHEMA = "file_id bigint, dataset_id string, fetched_at timestamp, line_no bigint, line string"
@@ -176,33 +177,73 @@ def _current(state: DataFrame) -> DataFrame:
                         F.col("_w.fetched_at").alias("fetched_at"))
 
 
-def period_totals(current: DataFrame) -> DataFrame:
+def period_totals(current: DataFrame, *also_by: str) -> DataFrame:
     """Commercial passengers and stopover rows per dataset, base airport and period."""
     return (current.filter((F.col(V.SERVICE) == V.SERVICE_TOTAL) & (F.col(V.MEASURE) == V.PASSENGERS))
-            .groupBy("dataset_id", V.BASE, V.PERIOD)
+            .groupBy(*_TOTAL_KEY, *also_by)
             .agg(F.sum(F.coalesce(F.col(V.VALUE), F.lit(0))).cast("bigint").alias("passengers"),
                  F.count(F.lit(1)).alias("stopovers")))
 
 
-def _rewrite(path: str, shape):
-    """A batch writer that replaces the stored table with ``shape`` of the full state."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        shape(batch).write.mode("overwrite").parquet(path)
-    return write
+KEY_BUCKETS = 64
+_TOTAL_KEY = ("dataset_id", V.BASE, V.PERIOD)
+
+
+def merge_changes(changes: DataFrame, batch_id: int, table: str, checkpoint: str,
+                  bucket_by: Sequence[str] = L.LANDED_KEY) -> DataFrame | None:
+    """Put changed current values into the stored ``table``; return all rows of the buckets touched.
+
+    The merged buckets are first written beside the checkpoint and then put in place. A
+    batch that is repeated after a stop half-way finds them there complete, so it never
+    builds on a bucket that was already taken away. Two such places serve in turn.
+    """
+    spark = changes.sparkSession
+    changes = changes.withColumn("bucket", F.pmod(F.xxhash64(*bucket_by), F.lit(KEY_BUCKETS)).cast("int")).persist()
+    touched = [r.bucket for r in changes.select("bucket").distinct().collect()]
+    if not touched:
+        return None
+    place = f"{checkpoint}/merged-{batch_id % 2}"
+    if not is_complete(spark, place) or spark.read.parquet(place).where(F.col("batch") == batch_id).isEmpty():
+        rows = changes.withColumn("new", F.lit(True))
+        stored = stored_table(spark, table)
+        if stored is not None:
+            rows = rows.unionByName(stored.where(F.col("bucket").isin(touched)).withColumn("new", F.lit(False)))
+        row = F.max(F.struct("new", V.VALUE, "fetched_at"))
+        merged = rows.groupBy(*L.LANDED_KEY, "bucket").agg(row.alias("row")).select(
+            *L.LANDED_KEY, f"row.{V.VALUE}", "row.fetched_at", "bucket", F.lit(batch_id).alias("batch"))
+        merged.write.mode("overwrite").parquet(place)
+    changes.unpersist()
+    merged = spark.read.parquet(place).drop("batch")
+    replace_partitions(merged, table, ("bucket",))
+    return merged
+
+
+def stored_buckets(spark: SparkSession, table: str) -> DataFrame:
+    """A table that is stored in buckets, without the bucket's number."""
+    return spark.read.parquet(table).drop("bucket")
 
 
 def run_snapshot(spark: SparkSession, ingest_dir: str, out_dir: str, checkpoint: str) -> None:
-    state = _latest_state(_ingested(spark, ingest_dir))
-    query = (state.writeStream.outputMode("complete").foreachBatch(_rewrite(out_dir, _current))
+    """Bring the stored current values up to date with what the ingest has added."""
+    def write(changes: DataFrame, batch_id: int) -> None:
+        merge_changes(_current(changes), batch_id, out_dir, checkpoint)
+
+    query = (_latest_state(_ingested(spark, ingest_dir)).writeStream.outputMode("update").foreachBatch(write)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def run_totals(spark: SparkSession, ingest_dir: str, out_dir: str, checkpoint: str) -> None:
+    """Bring the stored totals up to date; their values are kept beside them."""
     rows = _ingested(spark, ingest_dir).filter(
         (F.col(V.SERVICE) == V.SERVICE_TOTAL) & (F.col(V.MEASURE) == V.PASSENGERS))
-    query = (_latest_state(rows).writeStream.outputMode("complete")
-             .foreachBatch(_rewrite(out_dir, lambda b: period_totals(_current(b))))
+
+    def write(changes: DataFrame, batch_id: int) -> None:
+        merged = merge_changes(_current(changes), batch_id, f"{out_dir}_values", checkpoint, _TOTAL_KEY)
+        if merged is not None:
+            replace_partitions(period_totals(merged, "bucket"), out_dir, ("bucket",))
+
+    query = (_latest_state(rows).writeStream.outputMode("update").foreachBatch(write)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -250,7 +291,7 @@ def landed_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _paths(spark, tables_dir)
     run_ingest(spark, landing_source(tables_dir), p["ingest"], p["ingest_checkpoint"])
     run_snapshot(spark, p["ingest"], p["snapshot"], p["snapshot_checkpoint"])
-    return spark.read.parquet(p["snapshot"])
+    return stored_buckets(spark, p["snapshot"])
 
 
 def landed_stream_period_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -258,7 +299,7 @@ def landed_stream_period_totals(spark: SparkSession, tables_dir: str) -> DataFra
     p = _paths(spark, tables_dir)
     run_ingest(spark, landing_source(tables_dir), p["ingest"], p["ingest_checkpoint"])
     run_totals(spark, p["ingest"], p["totals"], p["totals_checkpoint"])
-    return spark.read.parquet(p["totals"])
+    return stored_buckets(spark, p["totals"])
 
 
 # SQL stating the final results over the landed_lines view, for DuckDB: once every

@@ -95,8 +95,8 @@ def test_any_order_with_restart_equals_batch(spark, scratch_dir, landing):
         listed = S.store_quarantine(spark, paths["ingest"], paths["ingest_ck"], paths["quarantine"])
         assert rows_of_spark(listed) == rows_of_spark(everything)
     current = L.latest_values(expected)
-    assert rows_of_spark(spark.read.parquet(paths["snap"])) == rows_of_spark(current)
-    assert rows_of_spark(spark.read.parquet(paths["tot"])) == rows_of_spark(S.period_totals(current))
+    assert rows_of_spark(S.stored_buckets(spark, paths["snap"])) == rows_of_spark(current)
+    assert rows_of_spark(S.stored_buckets(spark, paths["tot"])) == rows_of_spark(S.period_totals(current))
 
 
 def test_late_older_fetch_never_overwrites(spark, scratch_dir):
@@ -109,6 +109,36 @@ def test_late_older_fetch_never_overwrites(spark, scratch_dir):
         land(rows, folder, f"part-{i}.parquet")
         S.run_ingest(spark, folder, paths["i"], paths["ic"], buckets=2)
         S.run_snapshot(spark, paths["i"], paths["s"], paths["sc"])
-    current = {r.AEROPUERTO_ESCALA_CODE: r.OBS_VALUE for r in spark.read.parquet(paths["s"]).collect()}
+    current = {r.AEROPUERTO_ESCALA_CODE: r.OBS_VALUE for r in S.stored_buckets(spark, paths["s"]).collect()}
     assert current["FR_B"] == 120 and current["FR_C"] == 9 and current["FR_I"] is None
     assert "FR_E" not in current
+
+
+def values(spark, *rows):
+    """Current values of made-up airports."""
+    return spark.createDataFrame([("D", "B", stop, "S", "P", "M", value, None) for stop, value in rows],
+                                 ", ".join(f"{c} string" for c in L.LANDED_KEY) + ", OBS_VALUE long, fetched_at timestamp")
+
+
+def test_only_touched_buckets_are_rewritten(spark, scratch_dir):
+    table, checkpoint = f"{scratch_dir}/table", f"{scratch_dir}/checkpoint"
+
+    def held():
+        return {r.AEROPUERTO_ESCALA_CODE: r.OBS_VALUE for r in spark.read.parquet(table).collect()}
+
+    def files():
+        return {os.path.join(d, f) for d, _, names in os.walk(table) for f in names if f.startswith("part-")}
+
+    S.merge_changes(values(spark, *[(f"A{k}", k) for k in range(100)], (None, 7)), 0, table, checkpoint)
+    before = files()
+    S.merge_changes(values(spark, ("A3", None), ("new", 1)), 1, table, checkpoint)
+    expected = {**{f"A{k}": k for k in range(100)}, None: 7, "A3": None, "new": 1}
+    assert held() == expected
+    assert len(before - files()) <= 2 and len(before & files()) > 20
+    # A stop took a bucket away before the merged one was in place; the batch comes again.
+    lost = spark.read.parquet(table).where("AEROPUERTO_ESCALA_CODE = 'A3'").first().bucket
+    os.rename(f"{table}/bucket={lost}", f"{scratch_dir}/lost")
+    assert "A3" not in held()
+    S.merge_changes(values(spark, ("A3", None), ("new", 1)), 1, table, checkpoint)
+    assert held() == expected
+    assert S.merge_changes(values(spark, ("A3", 1)).limit(0), 2, table, checkpoint) is None
