@@ -46,16 +46,16 @@ def test_geojson_parses_to_segments(spark, sf001):
 
 
 def test_segments_by_hand(spark):
+    # Made-up airports.
     routes = spark.createDataFrame(
-        [("JFK", 40.6413, -73.7781, "LAX", 33.9416, -118.4085, 120000, "2023-01-01"),
-         ("LAX", 33.9416, -118.4085, "JFK", 40.6413, -73.7781, 110000, "2023-01-01")],
+        [("North", 60.5, 10.25, "South", -33.5, 151.75, 42, "2019-04-01"), ("South", -33.5, 151.75, "North", 60.5, 10.25, 7, "2019-04-01")],
         "Base string, BaseLat double, BaseLon double, Layover string, LayoverLat double, "
         "LayoverLon double, Passengers long, Date string").withColumn("Date", F.to_date("Date"))
     rows = {r["name"]: r for r in R.route_segments_of(routes).collect()}
-    assert set(rows) == {"JFK → LAX", "LAX → JFK"}
-    r = rows["JFK → LAX"]
-    assert r["hover"] == "Passengers: 120000<br>Route: JFK → LAX"
-    assert r["lon"] == [-73.7781, -118.4085] and r["lat"] == [40.6413, 33.9416] and r["text"] == ["JFK", "LAX"]
+    assert set(rows) == {"North → South", "South → North"}
+    r = rows["North → South"]
+    assert r["hover"] == "Passengers: 42<br>Route: North → South"
+    assert r["lon"] == [10.25, 151.75] and r["lat"] == [60.5, -33.5] and r["text"] == ["North", "South"]
 
 
 @pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
