@@ -319,14 +319,17 @@ def extended(rows: DataFrame, order: Sequence[str], id_name: str, path: str, dty
     New rows are numbered on from the highest stored id, in ``order``. Stored rows are
     left as they are, so a repeated call adds nothing.
     """
-    spark, start = rows.sparkSession, 0
-    stored = spark.read.parquet(path) if is_complete(spark, path) else None
-    if stored:
-        start = (stored.agg(F.max(id_name)).first()[0] or 0) + 1 if not stored.isEmpty() else 0
-        rows = rows.exceptAll(stored.select(*rows.columns))
-    new = surrogate_key(rows, order, id_name, start=start, dtype=dtype)
-    if not stored or not new.isEmpty():
-        new.write.mode("append" if stored else "overwrite").parquet(path)
+    spark = rows.sparkSession
+    if not is_complete(spark, path):
+        surrogate_key(rows, order, id_name, dtype=dtype).write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+    stored = spark.read.parquet(path)
+    new = rows.exceptAll(stored.select(*rows.columns))
+    if new.isEmpty():
+        return stored
+    highest = stored.agg(F.max(id_name)).first()[0]
+    start = 0 if highest is None else highest + 1
+    surrogate_key(new, order, id_name, start=start, dtype=dtype).write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
 
