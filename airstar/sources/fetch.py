@@ -13,13 +13,16 @@ passes for a dataset: Spark retries the task and, if it keeps failing, the job.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import io
 import urllib.request
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 FETCHED_SCHEMA = "dataset_id string, fetched_at timestamp, line_no bigint, line string"
 _BATCH_LINES = 10_000
@@ -85,3 +88,41 @@ def land_fetches(manifest: DataFrame, landing_dir: str, url_col: str = "url") ->
     executor lands once.
     """
     fetch_lines(manifest, url_col).write.mode("append").parquet(landing_dir)
+
+
+def _body_of(url: str, timeout: float) -> str:
+    try:
+        with urllib.request.urlopen(url, timeout=timeout) as response:
+            check_status(url, getattr(response, "status", None))
+            return response.read().decode("utf-8")
+    except (OSError, http.client.HTTPException, ValueError) as cause:
+        # The reader's own errors often lack the URL; those for a bad status hold it.
+        raise FetchError(f"fetching {url} failed: {cause}") from cause
+
+
+def fetch_bodies(files: DataFrame, url_col: str = "url", timeout: float = 300.0,
+                 tasks: int = FETCH_TASKS) -> DataFrame:
+    """The whole UTF-8 text behind every URL as ``body``, beside the other columns of ``files``.
+
+    The text stays as it is, byte-order mark and line breaks included; an empty file gives an
+    empty string. A file that can't be had, or isn't UTF-8, ends the job with a ``FetchError``
+    that names its URL and the status or cause. One text at a time is held in memory.
+    """
+    kept = [f for f in files.schema.fields if f.name != url_col]
+    schema = StructType([*kept, StructField("body", StringType())])
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, url in enumerate(batch.column(url_col).to_pylist()):
+                body = pa.array([_body_of(url, timeout)], pa.string())
+                yield pa.RecordBatch.from_arrays(
+                    [*[batch.column(f.name).slice(row, 1) for f in kept], body], schema.names)
+
+    return files.repartition(tasks, url_col).mapInArrow(fetch, schema)
+
+
+def land_bodies(files: DataFrame, folder: str, url_col: str = "url") -> DataFrame:
+    """Fetch every file once and store the texts in ``folder``; return what is stored."""
+    bodies = fetch_bodies(files, url_col)
+    bodies.write.mode("overwrite").parquet(folder)
+    return files.sparkSession.read.schema(bodies.schema).parquet(folder)

@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.errors import PythonException
 
 from airstar.plans import landed as L
 from airstar.sources import fetch as FE
@@ -48,3 +49,21 @@ def test_status_other_than_200_is_an_error():
     FE.check_status("file:///tmp/x.csv", None)
     with pytest.raises(FE.FetchError):
         FE.check_status("https://stats.example.invalid/x.csv", 404)
+
+
+def test_whole_texts_stay_as_they_are(spark, scratch_dir):
+    # Made-up files: a byte-order mark, blank lines and all kinds of line breaks; an empty one.
+    texts = ["\ufeffa;b\r\n\n  é \r", "", "{}\n"]
+    for k, text in enumerate(texts):
+        with open(f"{scratch_dir}/{k}", "wb") as out:
+            out.write(text.encode())
+    files = spark.createDataFrame([(k, f"file://{scratch_dir}/{k}") for k in range(3)], "file_id long, url string")
+    landed = FE.land_bodies(files, f"{scratch_dir}/landed")
+    assert landed.columns == ["file_id", "body"]
+    assert sorted(map(tuple, landed.collect())) == list(enumerate(texts))
+
+
+def test_a_missing_file_is_named(spark, scratch_dir):
+    files = spark.createDataFrame([(1, f"file://{scratch_dir}/absent")], "file_id long, url string")
+    with pytest.raises(PythonException, match=f"fetching file://{scratch_dir}/absent failed: .*No such file"):
+        FE.fetch_bodies(files).collect()
