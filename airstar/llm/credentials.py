@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstar.llm.expressions import bound
+from airstar.llm.expressions import bound, running
 from airstar.sources.tables import read_table
 
 
@@ -58,35 +58,51 @@ def spans_of(text: Column, kind: Kind, rank: int) -> Column:
     their lengths give each match's place, counted in code points.
     """
     pattern = F.lit(kind.pattern)
-    parts = F.struct(F.split(text, kind.pattern, -1).alias("between"),
-                     F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
-                     F.regexp_extract_all(text, pattern, F.lit(kind.group)).alias("decides"))
-    matches = bound(parts, lambda p: F.filter(F.arrays_zip(
-        p["between"].alias("between"), p["match"].alias("match"), p["decides"].alias("decides")),
-        lambda m: m["match"].isNotNull()))
-
-    def add(found: Column, m: Column) -> Column:
-        start = found["at"] + F.length(m["between"])
-        end = start + F.length(m["match"])
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"),
-                        F.lit(kind.role).alias("role"), end.alias("end")).cast(_SPAN)
-        kept = F.when(F.length(m["decides"]) >= kind.least, F.array(span)).otherwise(_no_spans())
-        return F.struct(end.alias("at"), F.concat(found["spans"], kept).alias("spans"))
-
-    begin = F.struct(F.lit(0).alias("at"), _no_spans().alias("spans"))
-    return F.when(text.rlike(kind.pattern),
-                  F.aggregate(matches, begin, add, lambda found: found["spans"])).otherwise(_no_spans())
+    lengths = F.filter(F.arrays_zip(
+        F.transform(F.split(text, kind.pattern, -1), F.length).alias("between"),
+        F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.length).alias("match"),
+        F.transform(F.regexp_extract_all(text, pattern, F.lit(kind.group)), F.length).alias("decides")),
+        lambda m: m["match"].isNotNull())
+
+    def placed(matches: Column) -> Column:
+        ends = running(F.transform(matches, lambda m: m["between"] + m["match"]), lambda a, b: a + b)
+        spans = bound(ends, lambda end: F.transform(matches, lambda m, k: F.struct(
+            (F.get(end, k + 1) - m["match"]).alias("start"), F.lit(rank).alias("rank"),
+            F.lit(kind.name).alias("kind"), F.lit(kind.role).alias("role"),
+            F.get(end, k + 1).alias("end"), m["decides"].alias("decides"))))
+        kept = F.filter(spans, lambda s: s["decides"] >= kind.least)
+        return F.transform(kept, lambda s: s.dropFields("decides")).cast(f"array<{_SPAN}>")
+
+    return F.when(text.rlike(kind.pattern), bound(lengths, placed)).otherwise(_no_spans())
 
 
 def linked(strong: Column, weak: Column, scope: int) -> Column:
     """The weak parts with a part of another role within ``scope``: an interval join.
 
-    Two weak parts of different roles support each other too.
+    All parts are sorted by start and cut into runs of one role. The nearest part of another
+    role then is the last one before a run or the first one after it, so each part is compared
+    with two others. Two weak parts of different roles support each other too.
     """
-    both = F.struct(weak.alias("weak"), F.concat(strong, weak).alias("parts"))
-    near = bound(both, lambda b: F.filter(b["weak"], lambda w: F.exists(
-        b["parts"], lambda p: (p["role"] != w["role"]) & (F.abs(p["start"] - w["start"]) <= scope))))
-    return F.when(F.size(weak) > 0, near).otherwise(_no_spans())
+    def of_runs(parts: Column, firsts: Column) -> Column:
+        def near(first: Column, k: Column) -> Column:
+            after = F.coalesce(F.get(firsts, k + 1), F.size(parts))
+            run = F.slice(parts, first + 1, after - first)
+            left = F.when(first > 0, F.get(parts, first - 1)["start"])
+            right = F.get(parts, after)["start"]
+            return bound(F.struct(left.alias("left"), right.alias("right")), lambda beside: F.filter(
+                run, lambda p: (p["rank"] >= len(STRONG)) & (
+                    F.coalesce(p["start"] - beside["left"] <= scope, F.lit(False))
+                    | F.coalesce(beside["right"] - p["start"] <= scope, F.lit(False)))))
+
+        return F.flatten(F.transform(firsts, near))
+
+    def joined(parts: Column) -> Column:
+        places = F.sequence(F.lit(0), F.size(parts) - 1)
+        firsts = F.filter(places, lambda k: (k == 0) | (
+            F.get(parts, k)["role"] != F.get(parts, k - 1)["role"]))
+        return bound(firsts, lambda f: of_runs(parts, f))
+
+    return F.when(F.size(weak) > 0, bound(F.array_sort(F.concat(strong, weak)), joined)).otherwise(_no_spans())
 
 
 def scan(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
@@ -105,20 +121,33 @@ def scan(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
             .withColumn("linked_spans", linked(F.col("strong_spans"), F.col("linked_spans"), scope)))
 
 
+def _without(blocks: Column, spans: Column, mark: str, block: int = 4096) -> Column:
+    """A text with its ``spans`` replaced; overlapping ones get one mark.
+
+    The text comes in ``blocks`` of so many characters, as finding a place in one long
+    string means counting from its start.
+    """
+    def between(start: Column, end: Column) -> Column:
+        first = F.floor(start / block).cast("int")
+        held = F.array_join(F.slice(blocks, first + 1, F.floor(end / block).cast("int") - first + 1), "")
+        return F.substring(held, start - first * block + 1, end - start)
+
+    def cut(ends: Column) -> Column:
+        apart = F.filter(F.transform(spans, lambda s, k: F.struct(
+            F.get(ends, k).alias("from"), s["start"].alias("to"))), lambda gap: gap["to"] >= gap["from"])
+        last = F.element_at(ends, -1)
+        rest = between(last, F.size(blocks) * block)
+        return F.array_join(F.concat(F.transform(apart, lambda gap: between(gap["from"], gap["to"])),
+                                     F.array(rest)), mark)
+
+    return bound(running(F.transform(spans, lambda s: s["end"]), F.greatest), cut)
+
+
 def redact(docs: DataFrame, mark: str = "[secret]", scope: int = SCOPE) -> DataFrame:
     """Replace every reported span of ``text`` by ``mark``; all columns stay."""
     spans = F.array_sort(F.concat("strong_spans", "linked_spans"))
-
-    def cut(done: Column, s: Column) -> Column:
-        fresh = s["start"] >= done["at"]
-        before = F.substring(F.col("text"), done["at"] + 1, s["start"] - done["at"])
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"),
-                        F.when(fresh, F.concat(done["text"], before, F.lit(mark)))
-                        .otherwise(done["text"]).alias("text"))
-
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    clean = F.aggregate(spans, begin, cut, lambda done: F.concat(
-        done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
+    clean = bound(F.struct(spans.alias("spans"), F.regexp_extract_all("text", F.lit("(?s).{1,4096}"), F.lit(0))
+                           .alias("blocks")), lambda t: _without(t["blocks"], t["spans"], mark))
     has_any = F.size("strong_spans") + F.size("linked_spans") > 0
     # Columns get other names meanwhile, so that those of the scan replace none.
     names = [c if c == "text" else f"_{k}" for k, c in enumerate(docs.columns)]

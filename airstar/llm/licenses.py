@@ -134,10 +134,11 @@ def phrase_places(words: list[bytes]) -> list[tuple[int, str]]:
     text, places = b" " + b" ".join(words) + b" ", []
     for phrase, label in PHRASES.items():
         sought = f" {phrase} ".encode()
-        at = text.find(sought)
+        at, before, word = text.find(sought), 0, 0
         while at >= 0:
-            places.append((text.count(b" ", 0, at), label))
-            at = text.find(sought, at + 1)
+            word += text.count(b" ", before, at)  # words since the last place
+            places.append((word, label))
+            at, before = text.find(sought, at + 1), at
     return places
 
 
