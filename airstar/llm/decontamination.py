@@ -4,10 +4,13 @@ A document is much longer than a test item, so the two sets of shingles are neve
 similar as wholes. What counts is containment: the share of the item's shingles that
 the document holds. The search therefore samples the item, not the document: an item's
 sketch is the smallest hashes among its shingles, and a document that contains the item
-holds nearly all of them. Items are partitioned by size. A longer item has smaller
-sketch hashes, so each partition has a bound of its own, above which no document
-shingle needs to be looked up. Documents that hit a sketch are compared with the item
-shingle by shingle.
+holds nearly all of them.
+
+Items are partitioned by size, and each partition is searched by itself. A longer item has
+smaller sketch hashes, so only document shingles up to the partition's own bound are looked
+up there. A short item can lack few shingles, so a document must hit several of its sketch.
+Items shorter than a shingle form partitions whose shingles are as long as the item.
+Documents that hit a sketch often enough are compared with the item shingle by shingle.
 """
 
 from __future__ import annotations
@@ -39,14 +42,22 @@ def shingle_hashes(found: Column, size: int) -> Column:
     return bound(found, runs)
 
 
-def item_sketches(benchmark: DataFrame, shingle: int = SHINGLE_WORDS,
+def item_sketches(benchmark: DataFrame, threshold: float = CONTAINMENT, shingle: int = SHINGLE_WORDS,
                   sketch: int = SKETCH) -> DataFrame:
-    """Per distinct item text: its shingles, its sketch and the partition of its size."""
-    hashes = F.array_sort(F.array_distinct(shingle_hashes(words(F.col("text")), shingle)))
-    return (benchmark.select(F.col("item_id").cast("long").alias("item_id"), hashes.alias("shingles"))
+    """Per item: its shingles, their length, its sketch, the hits it needs and its partition.
+
+    A document that holds ``threshold`` of the shingles lacks the rest at most, so it hits
+    all of the sketch but for these.
+    """
+    found = words(F.col("text"))
+    hashes = F.array_sort(F.array_distinct(shingle_hashes(found, shingle)))
+    lacking = F.floor(F.size("shingles") * (1 - threshold) + 1e-9)
+    return (benchmark.select(F.col("item_id").cast("long").alias("item_id"), hashes.alias("shingles"),
+                             F.least(F.size(found), F.lit(shingle)).alias("width"))
             .where(F.size("shingles") > 0)
             .withColumn("sketch", F.slice("shingles", 1, sketch))
-            .withColumn("size_class", F.floor(F.log2(F.size("shingles"))).cast("int")))
+            .withColumn("hits", F.greatest(F.size("sketch") - lacking, F.lit(1)))
+            .withColumn("partition", F.struct("width", F.floor(F.log2(F.size("shingles"))).cast("int").alias("size"))))
 
 
 def contained_items(docs: DataFrame, benchmark: DataFrame, folder: str,
@@ -55,32 +66,39 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, folder: str,
     """Pairs of ``doc_id`` and ``item_id`` where the document holds at least
     ``threshold`` of the item's distinct shingles, with that share as ``containment``.
 
-    An item of fewer words than a shingle is found only as a whole document. Null and
-    empty texts contain nothing and are contained in nothing, and so do rows without
-    an id. Documents that share an id count as one that holds the shingles of all;
-    items that share one are searched one by one and give one row with the best share.
+    An item of fewer words than a shingle is found wherever its words stand in a row, so
+    leave out items of a word or two that say nothing. Null and empty texts contain nothing
+    and are contained in nothing, and so do rows without an id; an empty table gives no
+    pairs. Documents that share an id count as one that holds the shingles of all; items
+    that share one are searched one by one and give one row with the best share.
     The sketches are joined as a table, so the benchmark may grow. ``folder`` takes
     the sketches and the hits.
     """
-    items = staged(item_sketches(benchmark.where("item_id is not null"), shingle, sketch)
+    items = staged(item_sketches(benchmark.where("item_id is not null"), threshold, shingle, sketch)
                    .withColumn("item", F.xxhash64("item_id", "shingles")), f"{folder}/items")
-    # Per size partition the largest sketch hash; above all of them, nothing can match.
-    bounds = items.groupBy("size_class").agg(F.max(F.array_max("sketch")).alias("bound"))
-    bound = bounds.agg(F.max("bound")).first()[0]
-    hashed = (docs.where("doc_id is not null and text is not null")
-              .select(F.col("doc_id").cast("long").alias("doc_id"),
-                      shingle_hashes(words(F.col("text")), shingle).alias("hashes")))
-    looked_up = hashed.select("doc_id", F.explode("hashes").alias("hash"))
-    if bound is not None:
-        looked_up = looked_up.where(F.col("hash") <= bound)
-    sketches = items.select("item", F.explode("sketch").alias("hash"))
-    candidates = staged(looked_up.join(sketches, "hash").select("doc_id", "item").distinct(),
+    # One row for each length of a shingle and power of two of the size.
+    partitions = items.groupBy("partition").agg(F.max(F.array_max("sketch")).alias("bound")).collect()
+    widths = sorted({p.partition.width for p in partitions} | {shingle})
+    texts = docs.where("doc_id is not null and text is not null").select(
+        F.col("doc_id").cast("long").alias("doc_id"), words(F.col("text")).alias("words"))
+    hashed = texts.select("doc_id", *[shingle_hashes(F.col("words"), w).alias(f"hashes{w}") for w in widths])
+
+    def looked_up(part) -> Column:
+        place = F.struct(F.lit(part.partition.width).alias("width"), F.lit(part.partition.size).alias("size"))
+        return F.transform(F.filter(f"hashes{part.partition.width}", lambda h: h <= part.bound),
+                           lambda h: F.struct(place.alias("partition"), h.alias("hash")))
+
+    none = F.array().cast("array<struct<partition:struct<width:int,size:int>,hash:bigint>>")
+    lookups = hashed.select("doc_id", F.explode(F.array_distinct(
+        F.concat(none, *[looked_up(p) for p in partitions]))).alias("at")).select("doc_id", "at.*")
+    sketches = items.select("item", "hits", "partition", F.explode("sketch").alias("hash"))
+    candidates = staged(lookups.join(sketches, ["partition", "hash"]).groupBy("doc_id", "item", "hits")
+                        .agg(F.count_distinct("hash").alias("hit")).where("hit >= hits").select("doc_id", "item"),
                         f"{folder}/candidates")
-    # The exact check reads only documents with a hit, and of these only the item's shingles.
+    # The exact check reads only documents with enough hits, and of these only the item's shingles.
     pairs = candidates.join(items.select("item", "item_id", "shingles"), "item")
-    again = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
-        candidates.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = again.select("doc_id", shingle_hashes(words(F.col("text")), shingle).alias("hashes"))
+    sets = hashed.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi").select(
+        "doc_id", F.concat(*[f"hashes{w}" for w in widths]).alias("hashes"))
     shared = (pairs.join(sets, "doc_id")
               .select("doc_id", "item_id", "item", F.size("shingles").alias("n"),
                       F.explode(F.array_intersect("shingles", "hashes")).alias("hash"))
