@@ -81,7 +81,8 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, folder: str,
     widths = sorted({p.partition.width for p in partitions} | {shingle})
     texts = docs.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), words(F.col("text")).alias("words"))
-    hashed = texts.select("doc_id", *[shingle_hashes(F.col("words"), w).alias(f"hashes{w}") for w in widths])
+    hashed = texts.select("doc_id", *[
+        F.array_distinct(shingle_hashes(F.col("words"), w)).alias(f"hashes{w}") for w in widths])
 
     def looked_up(part) -> Column:
         place = F.struct(F.lit(part.partition.width).alias("width"), F.lit(part.partition.size).alias("size"))
@@ -89,8 +90,8 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, folder: str,
                            lambda h: F.struct(place.alias("partition"), h.alias("hash")))
 
     none = F.array().cast("array<struct<partition:struct<width:int,size:int>,hash:bigint>>")
-    lookups = hashed.select("doc_id", F.explode(F.array_distinct(
-        F.concat(none, *[looked_up(p) for p in partitions]))).alias("at")).select("doc_id", "at.*")
+    lookups = hashed.select("doc_id", F.explode(
+        F.concat(none, *[looked_up(p) for p in partitions])).alias("at")).select("doc_id", "at.*")
     sketches = items.select("item", "hits", "partition", F.explode("sketch").alias("hash"))
     candidates = staged(lookups.join(sketches, ["partition", "hash"]).groupBy("doc_id", "item", "hits")
                         .agg(F.count_distinct("hash").alias("hit")).where("hit >= hits").select("doc_id", "item"),
