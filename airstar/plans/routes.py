@@ -48,19 +48,25 @@ def route_table(cube: DataFrame, airports: DataFrame) -> DataFrame:
 
     Only the commercial total and the Total movement are needed, so the cube is first
     reduced to rows carrying those labels (looked up from their codes) and to passengers.
+    These few labels are broadcast: a shuffle by label would put all rows into one task.
+    A code with several airports takes the one with the smallest id.
     """
     total_service = cube.filter(F.col(V.SERVICE) == V.SERVICE_TOTAL).select("SERVICIO_AEREO_en").distinct()
     total_movement = cube.filter(F.col(V.MOVEMENT) == V.MOVEMENT_TOTAL).select("MOVIMIENTO_AERONAVE_en").distinct()
     slice_ = (cube.filter(F.col(V.MEASURE) == V.PASSENGERS)
-              .join(total_service, "SERVICIO_AEREO_en", "left_semi")
-              .join(total_movement, "MOVIMIENTO_AERONAVE_en", "left_semi"))
-    facts = (FA.airport_series(slice_, airports)
-             .groupBy("BaseAirportId", "StopoverAirportId", "MOVIMIENTO_AERONAVE_en", "SERVICIO_AEREO_en", "Date")
-             .agg(F.sum("Passengers").alias("Passengers")).filter(F.col("Passengers").isNotNull()))
-    ends = airports.select("AirportId", "AirportCode", "Latitude", "Longitude")
-    return (facts
-            .join(ends.toDF("BaseAirportId", "Base", "BaseLat", "BaseLon"), "BaseAirportId")
-            .join(ends.toDF("StopoverAirportId", "Layover", "LayoverLat", "LayoverLon"), "StopoverAirportId")
+              .join(F.broadcast(total_service), "SERVICIO_AEREO_en", "left_semi")
+              .join(F.broadcast(total_movement), "MOVIMIENTO_AERONAVE_en", "left_semi"))
+    traffic = (FA.monthly_series(slice_)
+               .groupBy(F.col(V.BASE).alias("Base"), F.col(V.STOPOVER).alias("Layover"),
+                        "MOVIMIENTO_AERONAVE_en", "SERVICIO_AEREO_en", "Date")
+               .agg(F.sum("Passengers").alias("Passengers")).filter(F.col("Passengers").isNotNull()))
+    ends = (airports.groupBy("AirportCode").agg(F.min(F.struct("AirportId", "Latitude", "Longitude")).alias("_a"))
+            .select("AirportCode", "_a.Latitude", "_a.Longitude"))
+    # A shuffle by airport would put a hub's routes into one task.
+    ends = F.broadcast(ends)
+    return (traffic
+            .join(ends.toDF("Base", "BaseLat", "BaseLon"), "Base")
+            .join(ends.toDF("Layover", "LayoverLat", "LayoverLon"), "Layover")
             .select(*ROUTE_TABLE_COLUMNS))
 
 

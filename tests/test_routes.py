@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airstar.plans import routes as R
-from tests.oracle import assert_same, duck
+from tests.oracle import assert_same, duck, plan_text
 
 CASES = [
     (R.route_table_build, R.ROUTE_TABLE_BUILD_SQL),
@@ -73,3 +73,14 @@ def test_quantiles_within_rank_error(spark, request, folder_fixture):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == got[base][name]]
             assert any(abs(rk - target) <= 0.01 * n for rk in ranks), (base, name)
+
+
+@pytest.mark.parametrize("job", [R.passenger_kilometres])
+def test_rows_are_not_shuffled_by_label(spark, sf001, job):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as with tables whose size Spark overestimates
+    try:
+        assert "SortMergeJoin LeftSemi" not in plan_text(job(spark, sf001))
+    finally:
+        spark.conf.set(threshold, before)
