@@ -75,7 +75,7 @@ def test_quantiles_within_rank_error(spark, request, folder_fixture):
             assert any(abs(rk - target) <= 0.01 * n for rk in ranks), (base, name)
 
 
-@pytest.mark.parametrize("job", [R.passenger_kilometres, R.route_table_build, R.route_geojson])
+@pytest.mark.parametrize("job", [R.passenger_kilometres, R.route_table_build, R.route_geojson, R.route_segments])
 def test_rows_are_not_shuffled_by_label(spark, sf001, job):
     threshold = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(threshold)
