@@ -15,12 +15,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstar.functions.codes import is_airport_level, regex_match
 from airstar.functions.numeric import fill_null, is_close, row_sum
-from airstar.functions.periods import code_year, is_annual_code
+from airstar.functions.periods import CALENDAR_MONTH_CODE_PATTERN, is_annual_code, year_and_month
 from airstar.operators.aggregates import has_member, member_sum, member_value
 from airstar.operators.filters import invalid_rows
 from airstar.plans import vocabulary as V
@@ -179,30 +179,42 @@ def archipelago_island_additivity(spark: SparkSession, tables_dir: str) -> DataF
     return archipelago_additivity(read_table(spark, tables_dir, "territory_cube"))
 
 
-def annual_consistency(cube: DataFrame, dims: Sequence[str]) -> DataFrame:
-    """Does each annual row equal the sum of the twelve months of its year?
+MONTHS = range(1, 13)
+PERIODS = (0, *MONTHS)  # the annual row, then the months
 
-    Copies of an observation are identical, so each (series, period) is first
-    folded to one value with ``max``; the year then sums its months. Both steps
-    are hash aggregations with fixed-width buffers, combined map-side.
+
+def series_years(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per series and year, with its periods side by side in ``v0`` (annual) to ``v12``.
+
+    Copies of an observation are identical, so each value is taken with ``max``. ``held``
+    has a bit for each period that has a row, as its value may be null. A period code that
+    names no month is a ``year`` of its own. Cubes list a series month by month, so most of a
+    year meets before the shuffle, which then moves the codes once a year, not once a month.
     """
+    year, month = year_and_month(V.PERIOD)
+    rows = rows.select(*keys, year.alias("year"), month.alias("_month"), F.col(V.VALUE).alias("_v"))
+    return rows.groupBy(*keys, "year").agg(
+        *[F.max(F.when(F.col("_month") == m, F.col("_v"))).alias(f"v{m}") for m in PERIODS],
+        F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("_month"))).alias("held"))
+
+
+def _holds(bits: str, month: int) -> Column:
+    return F.col(bits).bitwiseAND(F.lit(1 << month)) != 0
+
+
+def annual_consistency(cube: DataFrame, dims: Sequence[str]) -> DataFrame:
+    """Does each annual row equal the sum of the twelve months of its year?"""
     rows = cube
     for k in dims:
         rows = rows.filter(F.col(k).isNotNull())
     period = F.col(V.PERIOD)
-    is_month_of_year = regex_match(period, r"[0-9]{4}-M(0[1-9]|1[0-2])")
-    rows = rows.filter(is_annual_code(period) | is_month_of_year)
-    observations = rows.groupBy(*dims, V.PERIOD).agg(F.max(V.VALUE).alias("_v"))
-    out = (observations.groupBy(*dims, code_year(period).alias("year"))
-           .agg(F.max(F.when(is_annual_code(period), F.col("_v"))).alias("annual"),
-                F.max(is_annual_code(period)).alias("_anchor"),
-                F.sum(F.when(is_month_of_year, F.coalesce(F.col("_v"), F.lit(0)))).alias("_sum"),
-                F.count(F.when(is_month_of_year, 1)).alias("months"))
-           .filter(F.col("_anchor")))
-    return out.select(
-        *dims, "year", fill_null("annual").alias("annual"),
-        F.coalesce(F.col("_sum"), F.lit(0)).cast("bigint").alias("months_sum"),
-        F.col("months").cast("bigint").alias("months"),
+    rows = rows.filter(is_annual_code(period) | regex_match(period, CALENDAR_MONTH_CODE_PATTERN))
+    years = series_years(rows, dims).filter(_holds("held", 0))
+    months_sum = sum((fill_null(f"v{m}") for m in MONTHS), F.lit(0))
+    return years.select(
+        *dims, F.col("year").cast("int").alias("year"), fill_null("v0").alias("annual"),
+        months_sum.cast("bigint").alias("months_sum"),
+        (F.bit_count("held") - 1).cast("bigint").alias("months"),
     ).withColumn("is_valid", F.col("annual") == F.col("months_sum"))
 
 

@@ -66,3 +66,18 @@ def test_single_shuffle(spark, sf001):
     plan = plan_text(report)
     assert exchange_count(report) == 1
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def one_base(spark, *rows):
+    """Rows of one made-up base airport: stopover, period and value."""
+    return spark.createDataFrame([("ES_A", stop, "REGULAR", period, "PASAJEROS", value) for stop, period, value in rows],
+                                 "AEROPUERTO_BASE_CODE string, AEROPUERTO_ESCALA_CODE string, SERVICIO_AEREO_CODE string, "
+                                 "TIME_PERIOD_CODE string, MEDIDAS_CODE string, OBS_VALUE long")
+
+
+def test_years_meet_in_one_shuffle(spark):
+    cube = one_base(spark, ("FR_B", "2020", 7), ("FR_B", "2020-M01", 3), ("FR_B", "2020-M01", 3), ("FR_B", "2020-M12", 4),
+                    ("FR_B", "2020-M10", None), ("FR_B", "2020-M13", 9), ("FR_B", "2021", None), ("FR_B", "2022-M01", 1))
+    out = A.annual_consistency(cube, A.AIRPORT_SERVICE_KEYS[:2])
+    assert exchange_count(out) == 1
+    assert sorted(tuple(r)[2:] for r in out.collect()) == [(2020, 7, 7, 3, True), (2021, 0, 0, 0, True)]
