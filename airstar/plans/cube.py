@@ -87,14 +87,16 @@ def cube_repeated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_rows(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Groups of two or more identical rows (nulls equal), with ``key`` and the copy count.
 
-    Rows are grouped by ``key`` and a 128-bit digest of their other columns, so the
-    shuffle carries no labels.
+    Rows are compared by ``key`` and a 64-bit digest of their other columns, so the
+    shuffle carries no labels. Few rows have copies, so none are looked for before the
+    shuffle: a task would have to hold all of its rows for that. The periods of a series go
+    to one task, side by side as they are published, which makes the shuffled codes small.
     """
     others = [F.col(f"`{c}`") for c in df.columns if c not in key]
     # A hash skips nulls, so it also takes where they are.
-    content = [*others, *[F.isnull(c) for c in others]]
-    digest = [F.xxhash64(F.lit(seed), *content).alias(f"digest_{seed}") for seed in (1, 2)]
-    return (df.groupBy(*key, *digest).agg(F.count(F.lit(1)).alias("copies"))
+    digest = F.xxhash64(*others, *[F.isnull(c) for c in others]).alias("digest")
+    return (df.select(*key, digest).repartition(*[c for c in key if c != V.PERIOD]).groupBy(*key, "digest")
+            .agg(F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") >= 2).select(*key, "copies"))
 
 

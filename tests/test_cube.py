@@ -1,12 +1,13 @@
 import glob
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from airstar.plans import cube as C
 from airstar.sources.csv import scan_cube_csv
-from tests.oracle import assert_same
+from tests.oracle import assert_same, plan_text
 
 CASES = [
     (C.cube_clean, C.CUBE_CLEAN_SQL),
@@ -93,3 +94,12 @@ def test_repeated_rows_null_keys_and_near_copies(spark):
     df = spark.createDataFrame(rows, "k1 string, k2 string, v bigint")
     got = sorted(tuple(r) for r in C.repeated_rows(df, ["k1", "k2"]).collect())
     assert got == [("A", None, 3), ("C", "y", 2)]
+
+
+def test_copies_are_counted_after_the_shuffle(spark):
+    # Made-up rows: two copies with a null, two that differ in what is null, and a triple.
+    rows = [("A", None, "x"), ("A", None, "x"), ("B", None, "x"), ("B", "x", None), *[("C", "y", "z")] * 3]
+    out = C.repeated_rows(spark.createDataFrame(rows, "code string, first string, second string"), ["code"])
+    steps = re.findall(r"^\((\d+)\) (Exchange|HashAggregate)", plan_text(out), flags=re.M)
+    assert [name for _, name in sorted(steps, key=lambda s: int(s[0]))][0] == "Exchange"
+    assert sorted(map(tuple, out.collect())) == [("A", 2), ("C", 3)]
