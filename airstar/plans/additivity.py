@@ -18,7 +18,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstar.functions.codes import is_airport_level, regex_match
+from airstar.functions.codes import country_of_code, is_airport_level, is_country, regex_match
 from airstar.functions.numeric import fill_null, is_close, row_sum
 from airstar.functions.periods import CALENDAR_MONTH_CODE_PATTERN, is_annual_code, year_and_month
 from airstar.operators.aggregates import has_member, member_sum, member_value
@@ -233,32 +233,30 @@ def territory_annual_consistency(spark: SparkSession, tables_dir: str) -> DataFr
 def country_stopover_additivity(cube: DataFrame) -> DataFrame:
     """Does each country row equal its airports plus its rest-of-country row?
 
-    A country holds an unbounded number of airports, so observations are first made
-    distinct (one shuffle, combined map-side), then summed per country.
+    A country holds an unbounded number of airports, so the observations of each stopover
+    are first folded to series and years, then summed per country with all periods side
+    by side, and listed by period last.
     """
-    keys = (V.BASE, V.SERVICE, V.PERIOD, V.MEASURE)
+    keys = (V.BASE, V.SERVICE, V.MEASURE)
     rows = cube.filter(F.col(V.STOPOVER).isNotNull())
-    for k in keys:
+    for k in (*keys, V.PERIOD):
         rows = rows.filter(F.col(k).isNotNull())
     code = F.col(V.STOPOVER)
-    role = (F.when(regex_match(code, r"[A-Z]{2}"), F.lit("country"))
-            .when(regex_match(code, r"[A-Z]{2}_O"), F.lit("part"))
-            .when(is_airport_level(code) & regex_match(code, r"[A-Z]{2}_.*"), F.lit("part")))
-    distinct_obs = (rows.withColumn("_role", role).filter(F.col("_role").isNotNull())
-                    .groupBy(*keys, V.STOPOVER, "_role")
-                    .agg(F.max(V.VALUE).alias(V.VALUE)))
-    country = F.substring(F.col(V.STOPOVER), 1, 2)
-    out = (distinct_obs.groupBy(*keys, country.alias("country_code"))
-           .agg(F.max(F.when(F.col("_role") == "country", F.col(V.VALUE))).alias("country_value"),
-                F.max(F.col("_role") == "country").alias("_anchor"),
-                F.sum(F.when(F.col("_role") == "part", F.coalesce(F.col(V.VALUE), F.lit(0))))
-                .alias("parts_sum"))
-           .filter(F.col("_anchor")))
-    return out.select(
-        V.BASE, "country_code", V.SERVICE, V.PERIOD, V.MEASURE,
-        fill_null("country_value").alias("country_value"),
-        fill_null("parts_sum").cast("bigint").alias("parts_sum"),
-    ).withColumn("is_valid", F.col("country_value") == F.col("parts_sum"))
+    is_country_row = is_country(code)
+    is_part = regex_match(code, r"[A-Z]{2}_O") | (is_airport_level(code) & regex_match(code, r"[A-Z]{2}_.*"))
+    years = series_years(rows.filter(is_country_row | is_part), (*keys, V.STOPOVER))
+    countries = years.groupBy(*keys, country_of_code(code).alias("country_code"), "year").agg(
+        *[F.max(F.when(is_country_row, F.col(f"v{m}"))).alias(f"country{m}") for m in PERIODS],
+        *[F.sum(F.when(~is_country_row, F.col(f"v{m}"))).alias(f"parts{m}") for m in PERIODS],
+        F.bit_or(F.when(is_country_row, F.col("held"))).alias("published"))
+    periods = F.array(*[F.when(_holds("published", m), F.struct(
+        (F.concat("year", F.lit(f"-M{m:02}")) if m else F.col("year")).alias(V.PERIOD),
+        fill_null(f"country{m}").alias("country_value"), fill_null(f"parts{m}").cast("bigint").alias("parts_sum")))
+        for m in PERIODS])
+    return (countries.filter(F.col("published").isNotNull())
+            .select(*keys, "country_code", F.inline(F.filter(periods, lambda p: p.isNotNull())))
+            .select(V.BASE, "country_code", V.SERVICE, V.PERIOD, V.MEASURE, "country_value", "parts_sum")
+            .withColumn("is_valid", F.col("country_value") == F.col("parts_sum")))
 
 
 def airport_stopover_additivity(spark: SparkSession, tables_dir: str) -> DataFrame:

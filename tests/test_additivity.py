@@ -81,3 +81,15 @@ def test_years_meet_in_one_shuffle(spark):
     out = A.annual_consistency(cube, A.AIRPORT_SERVICE_KEYS[:2])
     assert exchange_count(out) == 1
     assert sorted(tuple(r)[2:] for r in out.collect()) == [(2020, 7, 7, 3, True), (2021, 0, 0, 0, True)]
+
+
+def test_countries_are_shuffled_by_year(spark):
+    cube = one_base(spark, ("FR", "2020-M01", 7), ("FR_B", "2020-M01", 3), ("FR_B", "2020-M01", 3), ("FR_C", "2020-M01", None),
+                    ("FR_O", "2020-M01", 4), ("FR", "2020", None), ("FR_B", "2020", 2), ("FR", "2020-M13", 1),
+                    ("FR_B", "2020-M13", 1), ("FR_B", "2020-M02", 5), ("DE", "2020-M02", 0), ("ES70", "2020-M01", 8))
+    out = A.country_stopover_additivity(cube)
+    assert sorted((r[1], r[3], *r[5:]) for r in out.collect()) == [
+        ("DE", "2020-M02", 0, 0, True), ("FR", "2020", 0, 2, False),
+        ("FR", "2020-M01", 7, 7, True), ("FR", "2020-M13", 1, 1, True)]
+    shuffles = [line for line in plan_text(out).splitlines() if "hashpartitioning" in line]
+    assert shuffles and not any("TIME_PERIOD_CODE" in line for line in shuffles)
