@@ -49,22 +49,26 @@ FIELD_COUNT, BAD_VALUE, NO_HEADER = "field_count", "bad_value", "no_header"
 _INTEGER_OR_EMPTY = r"^(-?[0-9]+)?\z"
 
 
-def header_layout(header: Column, text_columns: Sequence[str] = TEXT_COLUMNS) -> list[Column]:
-    """What a header line says: ``bom``, the field count ``columns`` and ``positions``.
+def with_header_layout(rows: DataFrame, header: str, text_columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
+    """Replace the column ``header`` by what it says: ``bom``, the field count ``columns`` and ``positions``.
 
     ``positions`` holds the 1-based position of every text column, and of the value,
     among the header's fields, 0 where the header lacks it. All three are null without a header.
+    The header is split in a step of its own: within one, it would be split for every position.
     """
+    others = [c for c in rows.columns if c != header]
     names = F.transform(csv_fields(without_bom(header)), lambda n: F.regexp_replace(n, "#", "_"))
-    return [header.startswith(BYTE_ORDER_MARK).alias("bom"),
-            F.when(header.isNotNull(), F.size(names)).alias("columns"),
-            F.when(header.isNotNull(), F.array(*[F.array_position(names, c).cast("int")
-                                                 for c in (*text_columns, V.VALUE)])).alias("positions")]
+    split = rows.select(*others, F.col(header).startswith(BYTE_ORDER_MARK).alias("bom"), names.alias("_names"))
+    known = F.col("_names").isNotNull()
+    return split.select(
+        *others, "bom", F.when(known, F.size("_names")).alias("columns"),
+        F.when(known, F.array(*[F.array_position("_names", c).cast("int")
+                                for c in (*text_columns, V.VALUE)])).alias("positions"))
 
 
 def headers(lines: DataFrame, text_columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
     """One row per file with the layout of its header line (``line_no`` 0)."""
-    return lines.filter(F.col("line_no") == 0).select("file_id", *header_layout(F.col("line"), text_columns))
+    return with_header_layout(lines.filter(F.col("line_no") == 0).select("file_id", "line"), "line", text_columns)
 
 
 def _bound(fields: Column, positions: Column, i: int) -> Column:
@@ -75,7 +79,7 @@ def _bound(fields: Column, positions: Column, i: int) -> Column:
 def bind_fields(rows: DataFrame, text_columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
     """Classify lines that carry their file's header layout, binding fields by name.
 
-    ``rows`` holds the line columns, ``line`` and the ``header_layout`` columns.
+    ``rows`` holds the line columns, ``line`` and the columns of ``with_header_layout``.
     ``outcome`` is ``header``, ``blank``, ``parsed`` or a quarantine reason:
     ``no_header`` (its file has no header line), ``field_count`` (more or fewer
     fields than the header) or ``bad_value`` (``OBS_VALUE`` neither empty nor an

@@ -127,8 +127,7 @@ def gated_lines(lines: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
 
 def classify_released(released: DataFrame) -> DataFrame:
     """Parse released lines with the batch parser; keep what the ingest table stores."""
-    with_layout = released.select(*L.LINE_COLUMNS, "line", *L.header_layout(F.col("header")))
-    return L.bind_fields(with_layout).select(*CLASSIFIED_COLUMNS)
+    return L.bind_fields(L.with_header_layout(released, "header")).select(*CLASSIFIED_COLUMNS)
 
 
 def _paths(spark: SparkSession, tables_dir: str) -> dict[str, str]:

@@ -7,7 +7,7 @@ import pytest
 
 from airstar.plans import landed as L
 from airstar.streaming import landed as S
-from tests.oracle import assert_same, rows_of_spark
+from tests.oracle import assert_same, plan_text, rows_of_spark
 from tests.test_landed import LINES
 
 
@@ -142,3 +142,10 @@ def test_only_touched_buckets_are_rewritten(spark, scratch_dir):
     S.merge_changes(values(spark, ("A3", None), ("new", 1)), 1, table, checkpoint)
     assert held() == expected
     assert S.merge_changes(values(spark, ("A3", 1)).limit(0), 2, table, checkpoint) is None
+
+
+def test_a_header_is_split_once_for_a_line(spark):
+    released = spark.range(1).selectExpr(
+        "id AS file_id", "'D' AS dataset_id", "now() AS fetched_at", "id AS line_no", "uuid() AS line", "uuid() AS header")
+    plan = plan_text(S.classify_released(released))
+    assert "array_position(" in plan and "array_position(transform(" not in plan
